@@ -54,12 +54,12 @@ def to_double(c: Column | str) -> Column:
 
 def iso_date(c: Column | str) -> Column:
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def day_first_date(c: Column | str) -> Column:
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, F.lit("dd-MM-yyyy")))
+    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, "dd-MM-yyyy"))
 
 
 def to_date(c: Column | str) -> Column:

@@ -2,9 +2,10 @@
 
 Answers "how did each customer's latest order status and priority change
 between two loads?". Orders before a cut-off date form the first batch and the
-rest the second; per customer the newest order of a batch wins (order date,
-then order key, both descending), and a change of status or priority closes
-the customer's current version and opens a new one.
+rest (undated orders included) the second; orders without a customer are
+set aside. Per customer the newest order of a batch wins (order date, then
+order key, both descending), and a change of status or priority closes the
+customer's current version and opens a new one.
 """
 
 from __future__ import annotations
