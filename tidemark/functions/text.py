@@ -21,8 +21,9 @@ MISSING_TOKENS = [
 ]
 
 # One CSV field: a quoted field (doubled quotes stand for one quote; commas and
-# line breaks may appear inside) or an unquoted run without commas.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# line breaks may appear inside) or an unquoted run without commas. The quoted
+# branch is written as an unrolled loop so long fields do not backtrack.
+CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 REPLACEMENT_CHAR = "�"
 

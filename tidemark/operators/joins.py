@@ -19,16 +19,18 @@ SALTS = 64
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                 salt_cols: list[str] | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                salts: int = SALTS) -> DataFrame:
+                salts: int = SALTS, known_rows: int | None = None) -> DataFrame:
     """Join ``big`` to a small table keyed by ``on`` (``how`` is 'inner' or 'left').
 
     The small side's row count is measured first; within the limit it is
     broadcast, beyond it each small row is repeated ``salts`` times and big
-    rows pick one copy by a hash of ``salt_cols``.
+    rows pick one copy by a hash of ``salt_cols``. ``known_rows`` is an upper
+    bound the caller already has, which saves counting.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if small.count() <= max_broadcast_rows:
+    rows = known_rows if known_rows is not None else small.count()
+    if rows <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     salt_cols = salt_cols or [c for c in big.columns if c not in on][:1]
     salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

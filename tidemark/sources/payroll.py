@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import types as TY
 from tidemark.functions.names import normalize_names_expr
-from tidemark.functions.text import (MISSING_TOKENS, clean_text, csv_fields, decode_utf8, null_missing_tokens,
-                                     repair_utf8, strip_final_cr)
+from tidemark.functions.text import (MISSING_TOKENS, REPLACEMENT_CHAR, clean_text, csv_fields, decode_utf8,
+                                     null_missing_tokens, repair_utf8, strip_final_cr)
 from tidemark.operators.joins import lookup_join
 
 # The payroll table's columns and types, in table order.
@@ -41,10 +41,30 @@ def repair_records(records: DataFrame) -> DataFrame:
     return records.select("file_id", "line_no", repair_utf8("raw").alias("text"))
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """Split raw records into fields: file_id, line_no, raw, fields, width_ok.
+
+    Invalid bytes decode to U+FFFD here; each reader replaces them as it needs.
+    ``width_ok`` is NULL: the field count is compared with the header later.
+    Input that already has ``fields`` (records read by Spark's CSV reader) is
+    passed through.
+    """
+    if "fields" in records.columns:
+        return records
+    return records.select("file_id", "line_no", "raw", csv_fields(strip_final_cr(decode_utf8("raw"))).alias("fields"),
+                          F.lit(None).cast("boolean").alias("width_ok"))
+
+
+def _replaced(fields: Column, replacement: str | None) -> Column:
+    if replacement is None:
+        return fields
+    return F.transform(fields, lambda x: F.replace(x, F.lit(REPLACEMENT_CHAR), F.lit(replacement)))
+
+
 def headers(records: DataFrame) -> DataFrame:
     """Per file: the header fields as written and their normalized names."""
-    head = records.where(F.col("line_no") == 1).select(
-        "file_id", csv_fields(strip_final_cr(repair_utf8("raw"))).alias("header"))
+    head = parse_records(records).where(F.col("line_no") == 1).select(
+        "file_id", _replaced(F.col("fields"), "?").alias("header"))
     return head.select("file_id", "header", normalize_names_expr(F.col("header")).alias("names"))
 
 
@@ -55,7 +75,12 @@ def normalized_header(records: DataFrame) -> DataFrame:
         (i + 1).cast("int").alias("position"), F.get(F.col("header"), i).alias("header"), n.alias("column_name")))))
 
 
-def bound_records(records: DataFrame, replacement: str | None = "?") -> DataFrame:
+def file_count(records: DataFrame) -> int:
+    """Number of files (header records); it bounds every per-file table."""
+    return records.where(F.col("line_no") == 1).count()
+
+
+def bound_records(records: DataFrame, replacement: str | None = "?", files: int | None = None) -> DataFrame:
     """Data records (line_no > 1) joined to their file's header.
 
     Columns: file_id, line_no, raw, fields (array<string>), names (the file's
@@ -64,16 +89,16 @@ def bound_records(records: DataFrame, replacement: str | None = "?") -> DataFram
     repairs invalid bytes as the loader does; None keeps U+FFFD as the
     profiling reader does.
     """
-    text = repair_utf8("raw", replacement) if replacement is not None else decode_utf8("raw")
-    data = records.where(F.col("line_no") > 1).select(
-        "file_id", "line_no", "raw", csv_fields(strip_final_cr(text)).alias("fields"))
-    joined = lookup_join(data, headers(records).select("file_id", "names"), ["file_id"], "inner",
-                         salt_cols=["line_no"])
+    parsed = parse_records(records)
+    data = parsed.where(F.col("line_no") > 1).select(
+        "file_id", "line_no", "raw", _replaced(F.col("fields"), replacement).alias("fields"), "width_ok")
+    joined = lookup_join(data, headers(parsed).select("file_id", "names"), ["file_id"], "inner",
+                         salt_cols=["line_no"], known_rows=files)
     values = F.map_from_entries(F.transform("names", lambda n, i: F.struct(
         n.alias("key"), F.try_element_at(F.col("fields"), (i + 1).cast("int")).alias("value"))))
-    return joined.select("file_id", "line_no", "raw", "fields", "names",
-                         (F.size("fields") == F.size("names")).alias("field_count_ok"),
-                         values.alias("values"))
+    count_ok = F.coalesce(F.col("width_ok"), F.size("fields") == F.size("names"))
+    return materialized(joined.select("file_id", "line_no", "raw", "fields", "names",
+                                      count_ok.alias("field_count_ok"), values.alias("values")))
 
 
 def field(name: str) -> Column:
@@ -98,16 +123,38 @@ def scan_csv(records: DataFrame, columns: list[str] = SCAN_COLUMNS) -> DataFrame
     return b.select("file_id", "line_no", *[scan_text(field(c)).alias(c) for c in columns])
 
 
-def typed_records(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
+def typed_records(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC,
+                  files: int | None = None) -> DataFrame:
     """Data records converted to the spec: file_id, line_no, the typed columns, bad_columns,
-    plus raw, field_count_ok and the file's names for the callers that need them."""
-    b = bound_records(records, replacement="?")
-    texts = {c: load_text(field(c), t) for c, t in spec}
-    typed = {c: TY.convert(texts[c], t) for c, t in spec}
-    failed = [F.when(texts[c].isNotNull() & typed[c].isNull(), F.lit(c)) for c, t in spec if t != "string"]
+    plus raw, field_count_ok and the file's names for the callers that need them.
+
+    The work is staged as field text, cleaned text and typed value, each step
+    a projection over the previous step's columns, so no expression is
+    repeated inside another.
+    """
+    b = bound_records(records, replacement="?", files=files)
+    keep = ["file_id", "line_no", "raw", "field_count_ok", "names"]
+    fields = b.select(*keep, *[field(c).alias(f"__f_{c}") for c, _ in spec])
+    texts = fields.select(*keep, *[load_text(F.col(f"__f_{c}"), t).alias(f"__t_{c}") for c, t in spec])
+    typed = texts.select(*keep, *[F.col(f"__t_{c}") for c, _ in spec],
+                         *[TY.convert(F.col(f"__t_{c}"), t).alias(c) for c, t in spec])
+    failed = [F.when(F.col(f"__t_{c}").isNotNull() & F.col(c).isNull(), F.lit(c)) for c, t in spec if t != "string"]
     bad = F.array_sort(F.filter(F.array(*failed), lambda x: x.isNotNull())) if failed else F.array().cast("array<string>")
-    return b.select("file_id", "line_no", *[typed[c].alias(c) for c, _ in spec],
-                    bad.alias("bad_columns"), "raw", "field_count_ok", "names")
+    out = typed.select("file_id", "line_no", *[F.col(c) for c, _ in spec],
+                       bad.alias("bad_columns"), "raw", "field_count_ok", "names")
+    return materialized(out)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters and projections kept from re-expanding the columns' expressions.
+
+    Spark pushes a filter on a derived column down by substituting the
+    column's whole expression; for the per-field parsing and conversion that
+    would repeat the parse in every predicate. Passing the row through a
+    one-element ``inline`` (a generator, which predicates do not cross) keeps
+    each value computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def apply_schema(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
@@ -126,7 +173,8 @@ def quarantine_bad_records(records: DataFrame, spec: list[tuple[str, str]] = PAY
         .where(F.col("reason").isNotNull())
 
 
-def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
+def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC,
+                  files: int | None = None) -> DataFrame:
     """Per payroll file: whether it can load under ``spec``, and the first reason when not.
 
     A file loads when its normalized header names equal the spec's set, every
@@ -136,7 +184,7 @@ def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC
     head = headers(records).select("file_id", (F.array_sort("names") == wanted).alias("header_ok"),
                                    F.array_join(F.array_sort(F.array_except("names", wanted)), ",").alias("extra"),
                                    F.array_join(F.array_sort(F.array_except(wanted, "names")), ",").alias("missing"))
-    t = typed_records(records, spec)
+    t = typed_records(records, spec, files)
     per_file = t.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_records"),
         F.count_if(~F.col("field_count_ok")).alias("short_or_long"),
@@ -158,9 +206,10 @@ def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC
 
 def load_staging(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
     """Typed data records of every file that loads as a whole (see :func:`file_verdicts`)."""
-    t = typed_records(records, spec)
-    good = file_verdicts(records, spec).where(F.col("loads")).select("file_id")
-    return lookup_join(t, good, ["file_id"], "left_semi", salt_cols=["line_no"]) \
+    files = file_count(records)
+    t = typed_records(records, spec, files)
+    good = file_verdicts(records, spec, files).where(F.col("loads")).select("file_id")
+    return lookup_join(t, good, ["file_id"], "left_semi", salt_cols=["line_no"], known_rows=files) \
         .select("file_id", "line_no", *spec_columns(spec))
 
 
