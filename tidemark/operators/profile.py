@@ -75,11 +75,48 @@ def value_counts(df: DataFrame, columns: list[str] | None = None,
                  group_cols: list[str] | tuple = ()) -> DataFrame:
     """Count of each distinct value per (group, column), NULL included as one value."""
     g = list(group_cols)
-    return (unpivot_values(df, columns, g)
-            .groupBy(*g, "column_name", "position", "is_numeric", "text")
+    return long_value_counts(unpivot_values(df, columns, g), g)
+
+
+def long_value_counts(long: DataFrame, group_cols: list[str] | tuple = ()) -> DataFrame:
+    """Value counts of data already in long form (group columns, column_name, position, is_numeric, text, number).
+
+    Datasets whose columns differ (files with their own headers) are profiled
+    this way in one job.
+    """
+    g = list(group_cols)
+    return (long.groupBy(*g, "column_name", "position", "is_numeric", "text")
             .agg(F.count(F.lit(1)).alias("cnt"), F.max("number").alias("number")))
 
 
+def long_column_stats(long: DataFrame, group_cols: list[str] | tuple = (), numeric: bool = True) -> DataFrame:
+    """:func:`column_stats` for long-form input."""
+    g = list(group_cols)
+    vc = long_value_counts(long, g)
+    counts = _column_counts(vc, g)
+    if not numeric:
+        return counts
+    return counts.join(_numeric_stats(vc, g), [*g, "column_name"], "left")
+
+
+def profile_from_stats(s: DataFrame, group_cols: list[str] | tuple = (), column_count: Column | None = None,
+                       with_column_count: bool = True) -> DataFrame:
+    """Profile rows from per-column stats (see :func:`column_stats`)."""
+    g = list(group_cols)
+    cols = [*g, "column_name", F.col("position").cast("int").alias("position"),
+            F.col("row_count").cast("bigint").alias("row_count")]
+    if with_column_count:
+        cols.append(column_count.cast("int").alias("column_count"))
+    cols += [
+        round_ratio(F.try_divide(F.col("null_count"), F.col("row_count"))).alias("missing_ratio"),
+        F.col("distinct_count").cast("bigint").alias("distinct_count"),
+        F.col("is_numeric"),
+        F.when(F.col("is_numeric"), F.coalesce(F.col("count"), F.lit(0))).cast("bigint").alias("count"),
+        *[F.col(c).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
+    ]
+    return s.select(*cols)
+
+
 def _column_counts(vc: DataFrame, g: list[str]) -> DataFrame:
     return (vc.groupBy(*g, "column_name", "position", "is_numeric")
             .agg(F.sum("cnt").alias("row_count"),
@@ -245,13 +282,4 @@ def profile(df: DataFrame, group_cols: list[str] | tuple = ()) -> DataFrame:
     g = list(group_cols)
     ncols = len([c for c in df.columns if c not in g])
     s = column_stats(df, group_cols=g, numeric=True)
-    return s.select(
-        *g, "column_name", F.col("position").cast("int").alias("position"),
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.lit(ncols).cast("int").alias("column_count"),
-        round_ratio(F.try_divide(F.col("null_count"), F.col("row_count"))).alias("missing_ratio"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"),
-        F.col("is_numeric"),
-        F.when(F.col("is_numeric"), F.coalesce(F.col("count"), F.lit(0))).cast("bigint").alias("count"),
-        *[F.col(c).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
-    )
+    return profile_from_stats(s, g, F.lit(ncols))

@@ -96,7 +96,13 @@ def quality_report(df: DataFrame, not_null: list[str] | None = None, unique: lis
     A rule list of None means the rules :func:`suggest_rules` derives, per group.
     """
     g = list(group_cols)
-    s = _stats(df, g)
+    return quality_report_from(df, _stats(df, g), duplicate_record_count(df, g), not_null, unique, threshold, g)
+
+
+def quality_report_from(df: DataFrame | None, s: DataFrame, dup: DataFrame, not_null: list[str] | None,
+                        unique: list[str] | None, threshold: float, group_cols=()) -> DataFrame:
+    """:func:`quality_report` from per-column stats and duplicate counts computed elsewhere."""
+    g = list(group_cols)
     parts = []
     rules = suggest_rules(df, g, s)
     if not_null is None:
@@ -111,5 +117,5 @@ def quality_report(df: DataFrame, not_null: list[str] | None = None, unique: lis
         parts.append(check_unique(df, unique, g, s))
     parts.append(check_constant(df, g, s))
     parts.append(check_missing(df, threshold, g, s))
-    parts.append(check_duplicate_rows(df, g))
+    parts.append(check_duplicate_rows(df, g, dup))
     return reduce(DataFrame.unionByName, parts)
