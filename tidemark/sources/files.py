@@ -74,7 +74,10 @@ def csv_file_records(spark: SparkSession, path: str, file_id: int) -> DataFrame:
     rows = df.withColumn("__id", F.monotonically_increasing_id())
     # One file is one partition here, so ordering by the id keeps file order.
     ordered = rows.select(F.row_number().over(Window.orderBy("__id")).cast("int").alias("line_no"), "*")
-    fields = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(width)])
+    # A CRLF line break leaves its carriage return on the record's last field; it belongs to the break.
+    last = width - 1
+    fields = F.array(*[F.coalesce(F.regexp_replace(F.col(f"_c{i}"), r"\r\z", "") if i == last else F.col(f"_c{i}"),
+                                  F.lit("")) for i in range(width)])
     return ordered.select(F.lit(file_id).cast("bigint").alias("file_id"), "line_no",
                           F.lit(None).cast("binary").alias("raw"), fields.alias("fields"),
                           F.col("_bad").isNull().alias("width_ok"))
