@@ -212,3 +212,18 @@ SELECT file_id, employee_id,
        salary, eff_date
 FROM employee_rows"""
 
+
+
+def employee_write_cleaned(spark, data_dir):
+    """The de-duplicated employee records written as CSV with a header, then read back with their schema.
+
+    Each run writes a new folder in the temporary zone (below the checkpoint
+    root); the newest folder is the current cleaned copy.
+    """
+    from tidemark.session import scratch_dir
+    from tidemark.sources.files import read_cleaned, write_cleaned
+
+    rows = read_table(spark, data_dir, "employee_rows")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    folder = write_cleaned(keys.drop_duplicate_rows(rows), scratch_dir(spark, "cleaned-employee_rows"))
+    return read_cleaned(spark, folder, schema)
