@@ -67,6 +67,14 @@ def primary_key(df: DataFrame, cols: list[str] | None = None, group_cols=()) ->
                           (F.coalesce(F.col("violating_rows"), F.lit(0)) == 0).alias("is_valid"))
     cands = candidate_keys(df, g)
     order = {c: i for i, c in enumerate(data_cols)}
+    if not g:
+        # One dataset: its candidate list is a handful of column names.
+        found = {r["column_name"] for r in cands.select("column_name").collect()}
+        chosen = sorted(found, key=order.get)
+        if not chosen:
+            return df.sparkSession.createDataFrame(
+                [([], 0, True)], "key_columns array<string>, violating_rows bigint, is_valid boolean")
+        return primary_key(df, chosen)
     key_lists = cands.groupBy(*g).agg(F.array_sort(F.collect_list(
         F.struct(F.lit(0).alias("_"), F.col("column_name")))).alias("__k"))
     key_lists = key_lists.select(*g, F.transform("__k", lambda x: x["column_name"]).alias("key_columns"))
