@@ -7,10 +7,10 @@ combining, and every report is a projection of that table. Passing
 ``group_cols`` (for example ``["file_id"]``) profiles many datasets in the same
 job, one result row per dataset and column.
 
-Exact quartiles rank each numeric column's distinct values in a window per
-(dataset, column); the window is sorted with spilling, and its size is the
-column's distinct count, not its row count. :func:`approx_numeric_summary`
-swaps that for ``percentile_approx`` on very large inputs.
+Exact quartiles rank each numeric column's distinct values after range
+partitioning them, so ranking is spread over many tasks however many distinct
+values a column has. :func:`approx_numeric_summary` swaps that for
+``percentile_approx`` (one sketch per column, no ranking) on very large inputs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -93,6 +95,8 @@ def long_column_stats(long: DataFrame, group_cols: list[str] | tuple = (), numer
     """:func:`column_stats` for long-form input."""
     g = list(group_cols)
     vc = long_value_counts(long, g)
+    if numeric:
+        vc = materialize(vc)
     counts = _column_counts(vc, g)
     if not numeric:
         return counts
@@ -125,26 +129,38 @@ def _column_counts(vc: DataFrame, g: list[str]) -> DataFrame:
 
 
 def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame:
-    """count, mean, std, min, q25, q50, q75, max per numeric (group, column), from the value counts."""
-    nums = vc.where(F.col("is_numeric") & F.col("number").isNotNull())
-    part = Window.partitionBy(*g, "column_name")
-    ordered = part.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = part.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = nums.select(
-        *g, "column_name", "number", "cnt",
-        F.sum("cnt").over(ordered).alias("cum"),
-        F.sum("cnt").over(whole).alias("n"),
-        (F.sum(F.col("cnt") * F.col("number")).over(whole) / F.sum("cnt").over(whole)).alias("mean"),
-    )
-    start = F.col("cum") - F.col("cnt")
-    end = F.col("cum") - 1
-    aggs = [
-        F.first("n").alias("count"),
-        F.first("mean").alias("mean"),
-        F.sum(F.col("cnt") * (F.col("number") - F.col("mean")) ** 2).alias("__ss"),
-        F.min("number").alias("min"),
-        F.max("number").alias("max"),
-    ]
+    """count, mean, std, min, q25, q50, q75, max per numeric (group, column), from the value counts.
+
+    Quartiles are exact (linear interpolation between the values at ranks
+    floor and ceil of (n-1)p). Ranks come from a range-partitioned copy of the
+    distinct values: each partition holds a contiguous slice of one or more
+    columns' value orders, a small table of per-partition counts gives each
+    slice its starting rank, and the running count is then local to a slice.
+    No window ever holds more than one partition's rows, so a column with
+    billions of distinct values is ranked by many tasks.
+    """
+    key = [*g, "column_name"]
+    nums = vc.where(F.col("is_numeric") & F.col("number").isNotNull()).select(*key, "number", "cnt")
+    basic = nums.groupBy(*key).agg(
+        F.sum("cnt").alias("count"),
+        (F.sum(F.col("cnt") * F.col("number")) / F.sum("cnt")).alias("mean"),
+        F.min("number").alias("min"), F.max("number").alias("max"))
+    spread = (nums.join(basic.select(*key, "mean"), key)
+              .groupBy(*key).agg(F.sum(F.col("cnt") * (F.col("number") - F.col("mean")) ** 2).alias("__ss")))
+
+    ranged = nums.repartitionByRange(*[F.col(c) for c in key], F.col("number")) \
+        .withColumn("__pid", F.spark_partition_id())
+    slices = ranged.groupBy("__pid", *key).agg(F.sum("cnt").alias("__slice"))
+    before = Window.partitionBy(*key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("__pid", *key, F.coalesce(F.sum("__slice").over(before), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy("__pid", *key).orderBy("number").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    ranked = (ranged.select("__pid", *key, "number", "cnt", F.sum("cnt").over(local).alias("__cum"))
+              .join(offsets, ["__pid", *key])
+              .join(basic.select(*key, F.col("count").alias("n")), key))
+    cum = F.col("__offset") + F.col("__cum")
+    start, end = cum - F.col("cnt"), cum - 1
+    aggs = []
     for p in QUARTILES:
         pos = (F.col("n") - 1) * F.lit(p)
         lo, hi = F.floor(pos), F.ceil(pos)
@@ -154,10 +170,10 @@ def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame
             F.max(F.when((start <= hi) & (hi <= end), F.col("number"))).alias(f"__hi{tag}"),
             F.first(pos - lo).alias(f"__fr{tag}"),
         ]
-    stats = ranked.groupBy(*g, "column_name").agg(*aggs)
-    out = [*g, "column_name", F.col("count").cast("bigint").alias("count"), "mean",
-           F.when(F.col("count") >= 2, F.sqrt(F.col("__ss") / (F.col("count") - 1))).alias("std"),
-           "min"]
+    picks = ranked.groupBy(*key).agg(*aggs)
+    stats = basic.join(spread, key).join(picks, key)
+    out = [*key, F.col("count").cast("bigint").alias("count"), "mean",
+           F.when(F.col("count") >= 2, F.sqrt(F.col("__ss") / (F.col("count") - 1))).alias("std"), "min"]
     for p in QUARTILES:
         tag = int(p * 100)
         out.append((F.col(f"__lo{tag}") + (F.col(f"__hi{tag}") - F.col(f"__lo{tag}")) * F.col(f"__fr{tag}"))
@@ -172,6 +188,8 @@ def column_stats(df: DataFrame, columns: list[str] | None = None, group_cols: li
     when ``numeric``, the numeric summary (NULL for other columns)."""
     g = list(group_cols)
     vc = value_counts(df, columns, g)
+    if numeric:
+        vc = materialize(vc)
     counts = _column_counts(vc, g)
     if not g:
         counts = _every_column(df, columns, counts)
@@ -227,7 +245,7 @@ def numeric_summary(df: DataFrame, group_cols: list[str] | tuple = ()) -> DataFr
     cols = numeric_columns(df, [c for c in df.columns if c not in g])
     if not cols:
         return _empty_summary(df, g)
-    vc = value_counts(df, cols, g)
+    vc = materialize(value_counts(df, cols, g))
     counts = _column_counts(vc, g).select(*g, "column_name", "position")
     stats = _numeric_stats(vc, g)
     out = counts.join(stats, [*g, "column_name"], "left")

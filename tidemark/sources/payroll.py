@@ -19,6 +19,7 @@ from tidemark.functions.names import normalize_names_expr
 from tidemark.functions.text import (MISSING_TOKENS, REPLACEMENT_CHAR, clean_text, csv_fields, decode_utf8,
                                      null_missing_tokens, repair_utf8, strip_final_cr)
 from tidemark.operators.joins import lookup_join
+from tidemark.session import materialize
 
 # The payroll table's columns and types, in table order.
 PAYROLL_SPEC = [
@@ -174,7 +175,7 @@ def quarantine_bad_records(records: DataFrame, spec: list[tuple[str, str]] = PAY
 
 
 def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC,
-                  files: int | None = None) -> DataFrame:
+                  files: int | None = None, typed: DataFrame | None = None) -> DataFrame:
     """Per payroll file: whether it can load under ``spec``, and the first reason when not.
 
     A file loads when its normalized header names equal the spec's set, every
@@ -184,7 +185,7 @@ def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC
     head = headers(records).select("file_id", (F.array_sort("names") == wanted).alias("header_ok"),
                                    F.array_join(F.array_sort(F.array_except("names", wanted)), ",").alias("extra"),
                                    F.array_join(F.array_sort(F.array_except(wanted, "names")), ",").alias("missing"))
-    t = typed_records(records, spec, files)
+    t = typed if typed is not None else typed_records(records, spec, files)
     per_file = t.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_records"),
         F.count_if(~F.col("field_count_ok")).alias("short_or_long"),
@@ -207,8 +208,8 @@ def file_verdicts(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC
 def load_staging(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
     """Typed data records of every file that loads as a whole (see :func:`file_verdicts`)."""
     files = file_count(records)
-    t = typed_records(records, spec, files)
-    good = file_verdicts(records, spec, files).where(F.col("loads")).select("file_id")
+    t = materialize(typed_records(records, spec, files))
+    good = file_verdicts(records, spec, files, typed=t).where(F.col("loads")).select("file_id")
     return lookup_join(t, good, ["file_id"], "left_semi", salt_cols=["line_no"], known_rows=files) \
         .select("file_id", "line_no", *spec_columns(spec))
 
