@@ -100,3 +100,44 @@ def employee_history_changes_between(spark, data_dir, t1: str = CHANGES_FROM, t2
                     change.alias("change"),
                     F.when(F.col("__had").isNull(), F.array().cast("array<string>")).otherwise(diffs)
                     .alias("changed_columns"))
+
+
+# Reference SQL (DuckDB): per file and key the newest cleaned record; a version opens at a key's
+# first file and wherever name, department or salary differ from the key's previous file.
+REBUILD_HISTORY_SQL = r"""
+WITH b AS (
+  SELECT r.file_id, f.modified_at AS load_ts, r.employee_id,
+         nullif(regexp_replace(r.name, '[ \t\n\r\f\v]+$', ''), '') AS name,
+         nullif(regexp_replace(r.department, '[ \t\n\r\f\v]+$', ''), '') AS department,
+         r.salary, r.eff_date
+  FROM employee_rows r JOIN landed_files f USING (file_id) WHERE r.employee_id IS NOT NULL),
+w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_id, employee_id ORDER BY eff_date DESC NULLS LAST,
+                        name DESC NULLS LAST, department DESC NULLS LAST, salary DESC NULLS LAST) AS rn FROM b)
+  WHERE rn = 1),
+s AS (
+  SELECT *, lag(name) OVER k AS pn, lag(department) OVER k AS pd, lag(salary) OVER k AS ps,
+         row_number() OVER k AS pos
+  FROM w WINDOW k AS (PARTITION BY employee_id ORDER BY load_ts, file_id)),
+v AS (
+  SELECT * FROM s WHERE pos = 1 OR pn IS DISTINCT FROM name OR pd IS DISTINCT FROM department
+                        OR ps IS DISTINCT FROM salary)
+SELECT employee_id, name, department, salary, eff_date, load_ts AS valid_from,
+       coalesce(lead(load_ts) OVER k, TIMESTAMP '9999-12-31 23:59:59') AS valid_to,
+       lead(load_ts) OVER k IS NULL AS is_current
+FROM v WINDOW k AS (PARTITION BY employee_id ORDER BY load_ts, file_id)"""
+
+HISTORY_CHANGES_BETWEEN_SQL = f"""
+WITH h AS ({REBUILD_HISTORY_SQL}),
+a AS (SELECT * FROM h WHERE valid_from <= TIMESTAMP '2024-10-01 00:00:00' AND TIMESTAMP '2024-10-01 00:00:00' < valid_to),
+b AS (SELECT * FROM h WHERE valid_from <= TIMESTAMP '2024-04-01 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00' < valid_to)
+SELECT a.employee_id, b.name AS name_before, b.department AS department_before, b.salary AS salary_before,
+       a.name AS name_after, a.department AS department_after, a.salary AS salary_after,
+       CASE WHEN b.employee_id IS NULL THEN 'added'
+            WHEN b.name IS DISTINCT FROM a.name OR b.department IS DISTINCT FROM a.department
+                 OR b.salary IS DISTINCT FROM a.salary THEN 'changed' ELSE 'unchanged' END AS change,
+       CASE WHEN b.employee_id IS NULL THEN []::VARCHAR[] ELSE list_filter([
+            CASE WHEN b.department IS DISTINCT FROM a.department THEN 'department' END,
+            CASE WHEN b.name IS DISTINCT FROM a.name THEN 'name' END,
+            CASE WHEN b.salary IS DISTINCT FROM a.salary THEN 'salary' END], lambda x: x IS NOT NULL) END AS changed_columns
+FROM a LEFT JOIN b USING (employee_id)"""

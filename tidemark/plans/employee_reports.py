@@ -123,7 +123,8 @@ def employee_sample_rows(spark, data_dir):
     rows = read_table(spark, data_dir, "employee_rows")
     files = read_table(spark, data_dir, "landed_files").select("file_id", "modified_at")
     ordered = rows.join(files, "file_id", "left")
-    return sample_rows(ordered, FEED_COLUMNS, ["modified_at", "file_id", *FEED_COLUMNS], s.sample_rows)
+    order = ["modified_at", "file_id", "employee_id", "eff_date", "name", "department", "salary"]
+    return sample_rows(ordered, FEED_COLUMNS, order, s.sample_rows)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) that
@@ -227,3 +228,16 @@ def employee_write_cleaned(spark, data_dir):
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     folder = write_cleaned(keys.drop_duplicate_rows(rows), scratch_dir(spark, "cleaned-employee_rows"))
     return read_cleaned(spark, folder, schema)
+
+_CSV_FIELD = "CASE WHEN {c} IS NULL THEN '' WHEN regexp_matches({c}, '[,\"\r\n]') THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"
+
+SAMPLE_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY f.modified_at NULLS FIRST, r.file_id NULLS FIRST, r.employee_id NULLS FIRST,
+                               r.eff_date NULLS FIRST, r.name NULLS FIRST, r.department NULLS FIRST,
+                               r.salary NULLS FIRST) AS INT) AS rank,
+       {_CSV_FIELD.format(c="CAST(r.employee_id AS VARCHAR)")} || ',' || {_CSV_FIELD.format(c="r.name")} || ',' ||
+       {_CSV_FIELD.format(c="r.department")} || ',' || {_CSV_FIELD.format(c="CAST(r.salary AS VARCHAR)")} || ',' ||
+       {_CSV_FIELD.format(c="strftime(r.eff_date, '%Y-%m-%d')")} AS csv_line
+FROM employee_rows r LEFT JOIN landed_files f USING (file_id)
+ORDER BY rank
+LIMIT (SELECT sample_rows FROM load_settings WHERE table_name = 'employees')"""
