@@ -111,16 +111,20 @@ def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_b
            drop_after_ranking: list[str] | None = None) -> tuple[int, int, list[str], list[str]]:
     """Stage the batch, merge it into the target and publish; returns closed and opened counts.
 
-    The keyed batch is written once and read back, so staging, ranking and the
-    merge share one materialized input and the merge plan starts from files.
+    The merge reads the batch back from the written staging table (or, when
+    ranking needs helper columns that staging does not keep, from one written
+    copy), so the merge plan starts from files.
     """
     drop_after_ranking = list(drop_after_ranking or [])
     keys = s.business_keys
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    batch_path = wh.zone(f"batch/{s.table_name}")
-    batch.where(has_key).write.parquet(batch_path)
-    keyed = wh.spark.read.parquet(batch_path)
-    wh.publish(s.staging_db, s.table_name, keyed.drop(*drop_after_ranking))
+    if drop_after_ranking:
+        batch_path = wh.zone(f"batch/{s.table_name}")
+        batch.where(has_key).write.parquet(batch_path)
+        keyed = wh.spark.read.parquet(batch_path)
+        wh.publish(s.staging_db, s.table_name, keyed.drop(*drop_after_ranking))
+    else:
+        keyed = wh.spark.read.parquet(wh.publish(s.staging_db, s.table_name, batch.where(has_key)))
     data_cols = [c for c in batch.columns if c not in drop_after_ranking]
     tracked = s.tracked_columns(data_cols)
     order = list(s.order_by) + drop_after_ranking
@@ -130,12 +134,13 @@ def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_b
     latest = wh.spark.read.parquet(latest_path)
     small = latest.count() <= MERGE_BROADCAST_ROWS
     target = wh.read(s.target_db, s.table_name)
-    before_n, before_closed = _counts(target, s.is_current_col)
+    before_n, before_closed = wh.counts.get((s.target_db, s.table_name)) or _counts(target, s.is_current_col)
     merged, report = scd2_upsert(target, latest, keys, s.order_by, load_ts, tracked=tracked,
                                  end_of_time=s.end_of_time, valid_from=s.valid_from_col, valid_to=s.valid_to_col,
                                  is_current=s.is_current_col, broadcast_batch=small, latest_ready=True)
     wh.publish(s.target_db, s.table_name, merged.select(*data_cols, *s.history_cols), sort_by=[s.is_current_col])
     after_n, after_closed = _counts(wh.read(s.target_db, s.table_name), s.is_current_col)
+    wh.counts[(s.target_db, s.table_name)] = (after_n, after_closed)
     return after_closed - before_closed, after_n - before_n, report.business_keys, report.tracked
 
 
@@ -151,11 +156,16 @@ def adopt_target(wh: Warehouse, s: LoadSettings, history: DataFrame) -> bool:
     return True
 
 
+def null_key_rows(s: LoadSettings, batch: DataFrame) -> DataFrame:
+    """The records whose business key holds a NULL, with the reason they are set aside."""
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in s.business_keys])
+    return batch.where(missing).withColumn("reason", F.lit("null_business_key"))
+
+
 def quarantine_null_keys(wh: Warehouse, s: LoadSettings, batch: DataFrame) -> str:
     """Write the records whose business key holds a NULL to the quarantine zone."""
-    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in s.business_keys])
     path = wh.zone(f"quarantine/{s.table_name}")
-    batch.where(missing).withColumn("reason", F.lit("null_business_key")).write.parquet(path)
+    null_key_rows(s, batch).write.parquet(path)
     return path
 
 
@@ -167,9 +177,8 @@ def check_batch(batch: DataFrame, s: LoadSettings) -> None:
         raise ValueError(f"{s.table_name}: business key columns missing from the batch: {missing}")
 
 
-def write_reports(wh: Warehouse, s: LoadSettings, raw: DataFrame, manifest: DataFrame | None = None) -> dict[str, str]:
+def report_frames(s: LoadSettings, raw: DataFrame, manifest: DataFrame | None = None) -> dict[str, DataFrame]:
     """Quality report of the raw batch with its companion profile, de-duplication figures, keys and manifest."""
-    out = {}
     parts = {
         "quality_report": Q.quality_report(raw, s.not_null, s.unique, s.missing_threshold),
         "profile": PR.profile(raw),
@@ -178,11 +187,30 @@ def write_reports(wh: Warehouse, s: LoadSettings, raw: DataFrame, manifest: Data
     }
     if manifest is not None:
         parts["file_manifest"] = manifest
-    for name, df in parts.items():
-        path = wh.zone(f"reports/{s.table_name}/{name}")
-        df.write.parquet(path)
-        out[name] = path
-    return out
+    return parts
+
+
+def write_side_outputs(wh: Warehouse, s: LoadSettings, frames: dict[str, tuple[DataFrame, str]]) -> dict[str, str]:
+    """Write independent side outputs as concurrent Spark jobs (one thread each submits its job).
+
+    ``frames`` maps a name to (DataFrame, format). Jobs share the cluster;
+    any failure is raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tidemark.sources.files import write_cleaned
+
+    def write(item):
+        name, (df, fmt) = item
+        path = wh.zone(f"{s.table_name}/{name}")
+        if fmt == "csv":
+            write_cleaned(df, path)
+        else:
+            df.write.parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        return dict(pool.map(write, frames.items()))
 
 
 def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
@@ -194,17 +222,15 @@ def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
     if wh.exists(s.target_db, s.table_name):
         raise ValueError(f"{s.target_db}.{s.table_name} exists; use an incremental load")
     data_cols = [c for c in batch.columns if c not in (drop_after_ranking or [])]
-    side = write_reports(wh, s, batch.select(*data_cols), manifest)
-    cleaned_path = wh.zone(f"cleaned/{s.table_name}")
-    from tidemark.sources.files import write_cleaned
-
-    write_cleaned(K.drop_duplicate_rows(batch.select(*data_cols)), cleaned_path)
-    side["cleaned_csv"] = cleaned_path
+    raw = batch.select(*data_cols)
     cleaned = clean_batch(batch)
+    frames = {name: (df, "parquet") for name, df in report_frames(s, raw, manifest).items()}
+    frames["cleaned_csv"] = (K.drop_duplicate_rows(raw), "csv")
+    frames["quarantine"] = (null_key_rows(s, cleaned), "parquet")
+    side = write_side_outputs(wh, s, frames)
     spec = spec or typed_spec(cleaned.select(*data_cols))
     key_cols = key_cols if key_cols is not None else s.business_keys
     provision(wh, s, spec, key_cols)
-    side["quarantine"] = quarantine_null_keys(wh, s, cleaned)
     rows = batch.count()
     closed, opened, bk, tracked = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
     archive_files(wh.spark, archive or [])

@@ -52,6 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.counts: dict[tuple[str, str], tuple[int, int]] = {}
 
     def qualified(self, db: str, table: str) -> str:
         return f"`{db}`.`{table}`"
@@ -113,9 +114,11 @@ class Warehouse:
             self._register(db, table)
             return False
         schema = ", ".join(f"`{c}` {t}" for c, t in columns)
-        empty = self.spark.createDataFrame([], schema)
         path = self._next_path(db, table)
-        empty.write.mode("errorifexists").parquet(path)
+        # An empty version is a folder with a success marker; no Spark job is needed.
+        fs, p = _hadoop_fs(self.spark, path)
+        fs.mkdirs(p)
+        fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"), False).close()
         props = ""
         if properties:
             props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
