@@ -98,3 +98,15 @@ def test_suggested_rules(df):
 def test_nan_counts_as_missing(spark):
     df = spark.createDataFrame([(float("nan"),), (1.0,)], "x double")
     assert PR.missing_ratio(df).collect()[0].missing_ratio == 0.5
+
+
+def test_range_ranked_quartiles_equal_pandas(spark, monkeypatch):
+    monkeypatch.setattr(PR, "MAX_WINDOW_VALUES", 3)
+    data = [(i % 7, float((i * 37) % 101)) for i in range(500)] + [(None, None)]
+    df = spark.createDataFrame(data, "a bigint, b double").repartition(5)
+    got = {r.column_name: r for r in PR.numeric_summary(df).collect()}
+    pdf = pd.DataFrame(data, columns=["a", "b"])
+    for c in ("a", "b"):
+        d = pdf[c].describe()
+        for q, k in (("q25", "25%"), ("q50", "50%"), ("q75", "75%")):
+            assert math.isclose(getattr(got[c], q), d[k], rel_tol=1e-12)

@@ -23,6 +23,9 @@ from tidemark.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Distinct values of one column that may be ranked in a single window partition.
+MAX_WINDOW_VALUES = 200_000
+
 
 def numeric_columns(df: DataFrame, columns: list[str] | None = None) -> list[str]:
     """Columns of an integer, decimal or floating type."""
@@ -132,12 +135,13 @@ def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame
     """count, mean, std, min, q25, q50, q75, max per numeric (group, column), from the value counts.
 
     Quartiles are exact (linear interpolation between the values at ranks
-    floor and ceil of (n-1)p). Ranks come from a range-partitioned copy of the
-    distinct values: each partition holds a contiguous slice of one or more
-    columns' value orders, a small table of per-partition counts gives each
-    slice its starting rank, and the running count is then local to a slice.
-    No window ever holds more than one partition's rows, so a column with
-    billions of distinct values is ranked by many tasks.
+    floor and ceil of (n-1)p). A column with at most ``MAX_WINDOW_VALUES``
+    distinct values ranks them in one window partition. Larger columns are
+    ranked from a range-partitioned copy of their distinct values: each
+    partition holds a contiguous slice of a column's value order, a small
+    table of per-partition counts gives each slice its starting rank, and the
+    running count is then local to a slice, so a column with billions of
+    distinct values is ranked by many tasks.
     """
     key = [*g, "column_name"]
     nums = vc.where(F.col("is_numeric") & F.col("number").isNotNull()).select(*key, "number", "cnt")
@@ -148,16 +152,28 @@ def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame
     spread = (nums.join(basic.select(*key, "mean"), key)
               .groupBy(*key).agg(F.sum(F.col("cnt") * (F.col("number") - F.col("mean")) ** 2).alias("__ss")))
 
-    ranged = nums.repartitionByRange(*[F.col(c) for c in key], F.col("number")) \
+    # Columns with few distinct values rank them in one window partition each; larger
+    # ones are ranked over range partitions (see above), so no window grows unbounded.
+    sizes = nums.groupBy(*key).agg(F.count(F.lit(1)).alias("__distinct"))
+    tagged = nums.join(sizes, key)
+    small_part = tagged.where(F.col("__distinct") <= MAX_WINDOW_VALUES).drop("__distinct")
+    large_part = tagged.where(F.col("__distinct") > MAX_WINDOW_VALUES).drop("__distinct")
+
+    whole = Window.partitionBy(*key).orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    small_ranked = small_part.select(*key, "number", "cnt", F.lit(0).cast("bigint").alias("__offset"),
+                                     F.sum("cnt").over(whole).alias("__cum"))
+
+    ranged = large_part.repartitionByRange(*[F.col(c) for c in key], F.col("number")) \
         .withColumn("__pid", F.spark_partition_id())
     slices = ranged.groupBy("__pid", *key).agg(F.sum("cnt").alias("__slice"))
     before = Window.partitionBy(*key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("__pid", *key, F.coalesce(F.sum("__slice").over(before), F.lit(0)).alias("__offset"))
     local = Window.partitionBy("__pid", *key).orderBy("number").rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)
-    ranked = (ranged.select("__pid", *key, "number", "cnt", F.sum("cnt").over(local).alias("__cum"))
-              .join(offsets, ["__pid", *key])
-              .join(basic.select(*key, F.col("count").alias("n")), key))
+    large_ranked = (ranged.select("__pid", *key, "number", "cnt", F.sum("cnt").over(local).alias("__cum"))
+                    .join(offsets, ["__pid", *key]).drop("__pid"))
+    ranked = small_ranked.unionByName(large_ranked.select(*small_ranked.columns)) \
+        .join(basic.select(*key, F.col("count").alias("n")), key)
     cum = F.col("__offset") + F.col("__cum")
     start, end = cum - F.col("cnt"), cum - 1
     aggs = []
