@@ -8,7 +8,6 @@ aside, and each key's newest record is merged at one load time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
 from tidemark.operators.integrity import history_as_of, history_integrity_check
@@ -119,7 +118,7 @@ def employee_history_integrity_check(spark, data_dir):
                                    s.valid_from_col, s.valid_to_col, s.is_current_col)
 
 
-# Reference SQL (DuckDB) for the single-batch merge and its parts.
+# Expected-result SQL (DuckDB) for the single-batch merge and its parts.
 
 OPENED_HISTORY_SQL = """
 SELECT employee_id, name, department, salary, eff_date, valid_from,

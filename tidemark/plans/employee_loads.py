@@ -72,7 +72,7 @@ def payroll_generate_ddl(spark, data_dir) -> DataFrame:
     return spark.createDataFrame([(i + 1, t) for i, t in enumerate(statements)], "statement_no int, statement string")
 
 
-# Reference SQL (DuckDB): a first load opens one version per key with the key's newest cleaned record.
+# Expected-result SQL (DuckDB): a first load opens one version per key with the key's newest cleaned record.
 FULL_LOAD_SQL = """
 SELECT employee_id, name, department, salary, eff_date, TIMESTAMP '2025-01-01 00:00:00' AS valid_from,
        TIMESTAMP '9999-12-31 23:59:59' AS valid_to, true AS is_current

@@ -102,7 +102,7 @@ def employee_history_changes_between(spark, data_dir, t1: str = CHANGES_FROM, t2
                     .alias("changed_columns"))
 
 
-# Reference SQL (DuckDB): per file and key the newest cleaned record; a version opens at a key's
+# Expected-result SQL (DuckDB): per file and key the newest cleaned record; a version opens at a key's
 # first file and wherever name, department or salary differ from the key's previous file.
 REBUILD_HISTORY_SQL = r"""
 WITH b AS (

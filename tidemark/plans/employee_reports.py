@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_text
 from tidemark.operators import keys, profile, quality
@@ -127,7 +126,7 @@ def employee_sample_rows(spark, data_dir):
     return sample_rows(ordered, FEED_COLUMNS, order, s.sample_rows)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) that
+# Expected-result SQL (DuckDB, tables registered as views under their names) that
 # states what each report returns, used by the tests to check the Spark plans.
 
 FEED_VIEW = "(SELECT employee_id, name, department, salary, eff_date FROM employee_rows)"

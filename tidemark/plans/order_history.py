@@ -38,7 +38,7 @@ def order_history_job(spark, data_dir: str) -> DataFrame:
     return order_status_history(spark.read.parquet(os.path.join(data_dir, "orders.parquet")))
 
 
-# Reference SQL (DuckDB): the newest order per customer and batch; a version
+# Expected-result SQL (DuckDB): the newest order per customer and batch; a version
 # opens at a customer's first batch and wherever status or priority differs
 # from the previous batch's; it closes when the next version opens.
 ORDER_STATUS_HISTORY_SQL = """
