@@ -45,7 +45,8 @@ def _as_number(df: DataFrame, c: str) -> Column:
 def _as_text(df: DataFrame, c: str) -> Column:
     dt = df.schema[c].dataType
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(F.col(c)), F.col(c).cast("string"))
+        # Floating values are compared by value (their number form), not as text.
+        return F.lit(None).cast("string")
     if isinstance(dt, (T.MapType,)):
         return F.to_json(F.map_entries(F.col(c)))
     if isinstance(dt, (T.StructType, T.ArrayType)):
@@ -59,7 +60,9 @@ def unpivot_values(df: DataFrame, columns: list[str] | None = None,
                    group_cols: list[str] | tuple = ()) -> DataFrame:
     """One row per input row and column: group columns, column_name, position, text and number forms.
 
-    NaN counts as missing, as NULL does.
+    NaN counts as missing, as NULL does. Floating columns carry only the number
+    form (so -0.0 and 0.0 are one value); other columns carry text, and numeric
+    ones also their value as a double.
     """
     columns = list(columns or [c for c in df.columns if c not in group_cols])
     numeric = set(numeric_columns(df, columns))
@@ -90,8 +93,8 @@ def long_value_counts(long: DataFrame, group_cols: list[str] | tuple = ()) -> Da
     this way in one job.
     """
     g = list(group_cols)
-    return (long.groupBy(*g, "column_name", "position", "is_numeric", "text")
-            .agg(F.count(F.lit(1)).alias("cnt"), F.max("number").alias("number")))
+    return (long.groupBy(*g, "column_name", "position", "is_numeric", "text", "number")
+            .agg(F.count(F.lit(1)).alias("cnt")))
 
 
 def long_column_stats(long: DataFrame, group_cols: list[str] | tuple = (), numeric: bool = True) -> DataFrame:
@@ -125,10 +128,11 @@ def profile_from_stats(s: DataFrame, group_cols: list[str] | tuple = (), column_
 
 
 def _column_counts(vc: DataFrame, g: list[str]) -> DataFrame:
+    missing = F.col("text").isNull() & F.col("number").isNull()
     return (vc.groupBy(*g, "column_name", "position", "is_numeric")
             .agg(F.sum("cnt").alias("row_count"),
-                 F.sum(F.when(F.col("text").isNull(), F.col("cnt")).otherwise(0)).alias("null_count"),
-                 F.count("text").alias("distinct_count")))
+                 F.sum(F.when(missing, F.col("cnt")).otherwise(0)).alias("null_count"),
+                 F.count_if(~missing).alias("distinct_count")))
 
 
 def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame:
@@ -306,7 +310,8 @@ def approx_distinct_counts(df: DataFrame, group_cols: list[str] | tuple = (), rs
     g = list(group_cols)
     long = unpivot_values(df, [c for c in df.columns if c not in g], g)
     return (long.groupBy(*g, "column_name", "position")
-            .agg(F.approx_count_distinct("text", rsd).alias("approx_distinct"))
+            .agg(F.approx_count_distinct(F.coalesce(F.col("text"), F.col("number").cast("string")), rsd)
+                 .alias("approx_distinct"))
             .select(*g, "column_name", F.col("position").cast("int").alias("position"),
                     F.col("approx_distinct").cast("bigint").alias("approx_distinct")))
 
