@@ -108,7 +108,7 @@ def _counts(df: DataFrame | None, is_current: str) -> tuple[int, int]:
 
 
 def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_break: list[str] | None,
-           drop_after_ranking: list[str] | None = None) -> tuple[int, int, list[str], list[str]]:
+           drop_after_ranking: list[str] | None = None) -> tuple[int, int, list[str], list[str], int]:
     """Stage the batch, merge it into the target and publish; returns closed and opened counts.
 
     The merge reads the batch back from the written staging table (or, when
@@ -141,7 +141,8 @@ def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_b
     wh.publish(s.target_db, s.table_name, merged.select(*data_cols, *s.history_cols), sort_by=[s.is_current_col])
     after_n, after_closed = _counts(wh.read(s.target_db, s.table_name), s.is_current_col)
     wh.counts[(s.target_db, s.table_name)] = (after_n, after_closed)
-    return after_closed - before_closed, after_n - before_n, report.business_keys, report.tracked
+    staged = wh.read(s.staging_db, s.table_name).count()
+    return after_closed - before_closed, after_n - before_n, report.business_keys, report.tracked, staged
 
 
 def adopt_target(wh: Warehouse, s: LoadSettings, history: DataFrame) -> bool:
@@ -231,8 +232,8 @@ def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
     spec = spec or typed_spec(cleaned.select(*data_cols))
     key_cols = key_cols if key_cols is not None else s.business_keys
     provision(wh, s, spec, key_cols)
-    rows = batch.count()
-    closed, opened, bk, tracked = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
+    closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
+    rows = staged + wh.spark.read.parquet(side["quarantine"]).count()
     archive_files(wh.spark, archive or [])
     return LoadResult(s.table_name, "full_load", rows, closed, opened, bk, tracked, side)
 
@@ -246,8 +247,8 @@ def incremental_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts:
         raise ValueError(f"{s.target_db}.{s.table_name} does not exist; run a full load first")
     cleaned = clean_batch(batch)
     side = {"quarantine": quarantine_null_keys(wh, s, cleaned)}
-    rows = batch.count()
-    closed, opened, bk, tracked = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
+    closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
+    rows = staged + wh.spark.read.parquet(side["quarantine"]).count()
     archive_files(wh.spark, archive or [])
     return LoadResult(s.table_name, "incremental_load", rows, closed, opened, bk, tracked, side)
 
