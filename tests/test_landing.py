@@ -31,3 +31,14 @@ def test_merge_plan_has_no_python_or_cartesian_nodes(spark, sf_dir):
     plan = eh.employee_scd2_upsert(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_samples_render_csv_and_json(spark):
+    from tidemark.operators.sample import sample_rows
+
+    # made-up records, one needing CSV quoting
+    df = spark.createDataFrame([(2, 'b, "x"'), (1, None), (3, "c")], "k bigint, v string")
+    csv = [r.csv_line for r in sample_rows(df, ["k", "v"], ["k"], 2).orderBy("rank").collect()]
+    assert csv == ["1,", '2,"b, ""x"""']
+    js = [r.json_line for r in sample_rows(df, ["k", "v"], ["k"], 1, render="json").collect()]
+    assert js == ['{"k":1}']
