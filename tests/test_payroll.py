@@ -108,3 +108,20 @@ def test_decimal_values_are_never_rounded(spark):
     lines = [b"amount", b"1.2345", b"-7.5", b"12"]
     t = {r.line_no: r.amount for r in P.apply_schema(recs(spark, lines), [("amount", "decimal(38,3)")]).collect()}
     assert t == {2: None, 3: decimal.Decimal("-7.500"), 4: decimal.Decimal("12.000")}
+
+
+def test_dataframe_cleaning_operators(spark):
+    from tidemark.operators.clean import apply_schema, clean_strings, normalize_columns
+
+    # made-up text table with a messy header
+    df = spark.createDataFrame([(" 12", "2024-01-31", "x  ", "NA"), ("7", "31-01-2024", "", "1.5")],
+                               "`Pay ID` string, `payDate` string, `Note ` string, `Amount ($)` string")
+    norm = normalize_columns(df)
+    assert norm.columns == ["pay_id", "pay_date", "note", "amount"]
+    cleaned = clean_strings(norm).collect()
+    assert cleaned[0].note == "x" and cleaned[1].note is None and cleaned[0].pay_id == " 12"
+    typed = apply_schema(norm, [("pay_id", "bigint"), ("pay_date", "date"), ("amount", "decimal(38,3)"),
+                                ("note", "string"), ("approved", "boolean")]).collect()
+    assert typed[0].pay_id is None and typed[0].bad_columns == ["pay_id"]
+    assert typed[1].pay_date == dt.date(2024, 1, 31) and typed[1].amount == decimal.Decimal("1.500")
+    assert typed[0].amount is None and typed[0].approved is None

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.text import clean_text
+from tidemark.operators.clean import clean_strings
 from tidemark.operators import keys, profile, quality
 from tidemark.operators.history import row_fingerprint
 from tidemark.settings import LoadSettings, read_settings
@@ -35,7 +35,7 @@ def table_settings(spark: SparkSession, data_dir: str, table: str) -> LoadSettin
 
 def clean_feed_strings(df: DataFrame, cols: list[str] = TEXT_COLUMNS) -> DataFrame:
     """Trailing white space removed from the text columns, then empty text NULL; other columns copied."""
-    return df.withColumns({c: clean_text(c) for c in cols})
+    return clean_strings(df, cols)
 
 
 def employee_table_shape(spark, data_dir):

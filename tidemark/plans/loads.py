@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.text import clean_text
+from tidemark.operators.clean import clean_strings
 from tidemark.operators import keys as K
 from tidemark.operators import profile as PR
 from tidemark.operators import quality as Q
@@ -62,8 +62,7 @@ def typed_spec(df: DataFrame) -> list[tuple[str, str]]:
 
 def clean_batch(batch: DataFrame) -> DataFrame:
     """Trailing white space removed from every text column, then empty text NULL."""
-    texts = [f.name for f in batch.schema.fields if isinstance(f.dataType, T.StringType)]
-    return batch.withColumns({c: clean_text(c) for c in texts}) if texts else batch
+    return clean_strings(batch)
 
 
 def history_columns(s: LoadSettings) -> list[tuple[str, str]]:
