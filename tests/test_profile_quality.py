@@ -100,8 +100,8 @@ def test_nan_counts_as_missing(spark):
     assert PR.missing_ratio(df).collect()[0].missing_ratio == 0.5
 
 
-def test_range_ranked_quartiles_equal_pandas(spark, monkeypatch):
-    monkeypatch.setattr(PR, "MAX_WINDOW_VALUES", 3)
+def test_range_ranked_quartiles_equal_pandas(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     data = [(i % 7, float((i * 37) % 101)) for i in range(500)] + [(None, None)]
     df = spark.createDataFrame(data, "a bigint, b double").repartition(5)
     got = {r.column_name: r for r in PR.numeric_summary(df).collect()}
@@ -110,3 +110,4 @@ def test_range_ranked_quartiles_equal_pandas(spark, monkeypatch):
         d = pdf[c].describe()
         for q, k in (("q25", "25%"), ("q50", "50%"), ("q75", "75%")):
             assert math.isclose(getattr(got[c], q), d[k], rel_tol=1e-12)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -23,9 +23,6 @@ from tidemark.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Distinct values of one column that may be ranked in a single window partition.
-MAX_WINDOW_VALUES = 200_000
-
 
 def numeric_columns(df: DataFrame, columns: list[str] | None = None) -> list[str]:
     """Columns of an integer, decimal or floating type."""
@@ -106,7 +103,7 @@ def long_column_stats(long: DataFrame, group_cols: list[str] | tuple = (), numer
     counts = _column_counts(vc, g)
     if not numeric:
         return counts
-    return counts.join(_numeric_stats(vc, g), [*g, "column_name"], "left")
+    return counts.join(_numeric_stats(vc, g, moment_stats(long, g)), [*g, "column_name"], "left")
 
 
 def profile_from_stats(s: DataFrame, group_cols: list[str] | tuple = (), column_count: Column | None = None,
@@ -135,49 +132,43 @@ def _column_counts(vc: DataFrame, g: list[str]) -> DataFrame:
                  F.count_if(~missing).alias("distinct_count")))
 
 
-def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame:
-    """count, mean, std, min, q25, q50, q75, max per numeric (group, column), from the value counts.
+def moment_stats(long: DataFrame, g: list[str]) -> DataFrame:
+    """count, mean, sample std, min and max per numeric (group, column) from the cells themselves.
+
+    One partially combined aggregation; Spark's variance merges partial states
+    stably, with no second pass over the data.
+    """
+    nums = long.where(F.col("is_numeric") & F.col("number").isNotNull())
+    return nums.groupBy(*g, "column_name").agg(
+        F.count("number").alias("count"), F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("__std"), F.min("number").alias("min"), F.max("number").alias("max"))
+
+
+def _numeric_stats(vc: DataFrame, g: list[str], moments: DataFrame) -> DataFrame:
+    """count, mean, std, min, q25, q50, q75, max per numeric (group, column).
 
+    Moments come from :func:`moment_stats`; quartiles from the value counts.
     Quartiles are exact (linear interpolation between the values at ranks
-    floor and ceil of (n-1)p). A column with at most ``MAX_WINDOW_VALUES``
-    distinct values ranks them in one window partition. Larger columns are
-    ranked from a range-partitioned copy of their distinct values: each
-    partition holds a contiguous slice of a column's value order, a small
-    table of per-partition counts gives each slice its starting rank, and the
-    running count is then local to a slice, so a column with billions of
-    distinct values is ranked by many tasks.
+    floor and ceil of (n-1)p). Ranks come from a range-partitioned copy of the
+    distinct values: each partition holds a contiguous slice of the (group,
+    column, value) order, a small table of per-partition counts gives each
+    slice its starting rank, and the running count is then local to a slice.
+    No window holds more than one partition's rows, so a column with billions
+    of distinct values is ranked by many tasks, and small columns share tasks.
     """
     key = [*g, "column_name"]
     nums = vc.where(F.col("is_numeric") & F.col("number").isNotNull()).select(*key, "number", "cnt")
-    basic = nums.groupBy(*key).agg(
-        F.sum("cnt").alias("count"),
-        (F.sum(F.col("cnt") * F.col("number")) / F.sum("cnt")).alias("mean"),
-        F.min("number").alias("min"), F.max("number").alias("max"))
-    spread = (nums.join(basic.select(*key, "mean"), key)
-              .groupBy(*key).agg(F.sum(F.col("cnt") * (F.col("number") - F.col("mean")) ** 2).alias("__ss")))
-
-    # Columns with few distinct values rank them in one window partition each; larger
-    # ones are ranked over range partitions (see above), so no window grows unbounded.
-    sizes = nums.groupBy(*key).agg(F.count(F.lit(1)).alias("__distinct"))
-    tagged = nums.join(sizes, key)
-    small_part = tagged.where(F.col("__distinct") <= MAX_WINDOW_VALUES).drop("__distinct")
-    large_part = tagged.where(F.col("__distinct") > MAX_WINDOW_VALUES).drop("__distinct")
-
-    whole = Window.partitionBy(*key).orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    small_ranked = small_part.select(*key, "number", "cnt", F.lit(0).cast("bigint").alias("__offset"),
-                                     F.sum("cnt").over(whole).alias("__cum"))
-
-    ranged = large_part.repartitionByRange(*[F.col(c) for c in key], F.col("number")) \
+    basic = nums.groupBy(*key).agg(F.sum("cnt").alias("n"))
+    ranged = nums.repartitionByRange(*[F.col(c) for c in key], F.col("number")) \
         .withColumn("__pid", F.spark_partition_id())
     slices = ranged.groupBy("__pid", *key).agg(F.sum("cnt").alias("__slice"))
     before = Window.partitionBy(*key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("__pid", *key, F.coalesce(F.sum("__slice").over(before), F.lit(0)).alias("__offset"))
     local = Window.partitionBy("__pid", *key).orderBy("number").rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)
-    large_ranked = (ranged.select("__pid", *key, "number", "cnt", F.sum("cnt").over(local).alias("__cum"))
-                    .join(offsets, ["__pid", *key]).drop("__pid"))
-    ranked = small_ranked.unionByName(large_ranked.select(*small_ranked.columns)) \
-        .join(basic.select(*key, F.col("count").alias("n")), key)
+    ranked = (ranged.select("__pid", *key, "number", "cnt", F.sum("cnt").over(local).alias("__cum"))
+              .join(offsets, ["__pid", *key]).drop("__pid")
+              .join(basic.select(*key, "n"), key))
     cum = F.col("__offset") + F.col("__cum")
     start, end = cum - F.col("cnt"), cum - 1
     aggs = []
@@ -191,9 +182,9 @@ def _numeric_stats(vc: DataFrame, g: list[str], exact: bool = True) -> DataFrame
             F.first(pos - lo).alias(f"__fr{tag}"),
         ]
     picks = ranked.groupBy(*key).agg(*aggs)
-    stats = basic.join(spread, key).join(picks, key)
+    stats = moments.join(picks, key)
     out = [*key, F.col("count").cast("bigint").alias("count"), "mean",
-           F.when(F.col("count") >= 2, F.sqrt(F.col("__ss") / (F.col("count") - 1))).alias("std"), "min"]
+           F.when(F.col("count") >= 2, F.col("__std")).alias("std"), "min"]
     for p in QUARTILES:
         tag = int(p * 100)
         out.append((F.col(f"__lo{tag}") + (F.col(f"__hi{tag}") - F.col(f"__lo{tag}")) * F.col(f"__fr{tag}"))
@@ -215,7 +206,7 @@ def column_stats(df: DataFrame, columns: list[str] | None = None, group_cols: li
         counts = _every_column(df, columns, counts)
     if not numeric:
         return counts
-    stats = _numeric_stats(vc, g)
+    stats = _numeric_stats(vc, g, moment_stats(unpivot_values(df, columns, g), g))
     return counts.join(stats, [*g, "column_name"], "left")
 
 
@@ -267,7 +258,7 @@ def numeric_summary(df: DataFrame, group_cols: list[str] | tuple = ()) -> DataFr
         return _empty_summary(df, g)
     vc = materialize(value_counts(df, cols, g))
     counts = _column_counts(vc, g).select(*g, "column_name", "position")
-    stats = _numeric_stats(vc, g)
+    stats = _numeric_stats(vc, g, moment_stats(unpivot_values(df, cols, g), g))
     out = counts.join(stats, [*g, "column_name"], "left")
     return out.select(*g, "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                       *[F.col(c).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")])
