@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.profile import column_stats
+from tidemark.session import materialize
 
 CHECK_COLUMNS = ["column_name", "check_name", "observed", "passed"]
 
@@ -101,8 +102,13 @@ def quality_report(df: DataFrame, not_null: list[str] | None = None, unique: lis
 
 def quality_report_from(df: DataFrame | None, s: DataFrame, dup: DataFrame, not_null: list[str] | None,
                         unique: list[str] | None, threshold: float, group_cols=()) -> DataFrame:
-    """:func:`quality_report` from per-column stats and duplicate counts computed elsewhere."""
+    """:func:`quality_report` from per-column stats and duplicate counts computed elsewhere.
+
+    The stats (one row per dataset and column) feed every check, so they are
+    computed once into the checkpoint folder first.
+    """
     g = list(group_cols)
+    s = materialize(s)
     parts = []
     rules = suggest_rules(df, g, s)
     if not_null is None:
