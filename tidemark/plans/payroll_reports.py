@@ -21,9 +21,9 @@ def payroll_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payroll_csv")
 
 
-def candidate_keys(records: DataFrame) -> DataFrame:
+def candidate_keys(records: DataFrame, files: int | None = None) -> DataFrame:
     """Per payroll file: single columns (profiling reader's text) that identify its de-duplicated records."""
-    vals = P.record_values(records, "scan").select("file_id", "names", "vals").dropDuplicates()
+    vals = P.record_values(records, "scan", files).select("file_id", "names", "vals").dropDuplicates()
     per_file = vals.groupBy("file_id").agg(F.count(F.lit(1)).alias("row_count"))
     long = vals.select("file_id", F.inline(F.transform("names", lambda n, i: F.struct(
         n.alias("column_name"), F.get(F.col("vals"), i).alias("value")))))
@@ -37,12 +37,13 @@ def candidate_keys(records: DataFrame) -> DataFrame:
 
 def infer_table_spec(records: DataFrame) -> DataFrame:
     """Per payroll file and header field: position, source name, normalized name, type and key flag."""
-    tests = inference.column_type_tests(P.long_fields(records, "load"), ["file_id"])
+    files = P.file_count(records)
+    tests = inference.column_type_tests(P.long_fields(records, "load", files), ["file_id"])
     # Header-only files have no values; every field is then text.
     header = P.normalized_header(records)
     typed = header.join(tests.select("file_id", "position", inference.column_type().alias("data_type")),
                         ["file_id", "position"], "left")
-    keys = candidate_keys(records).select("file_id", "column_name", F.lit(True).alias("is_key"))
+    keys = candidate_keys(records, files).select("file_id", "column_name", F.lit(True).alias("is_key"))
     return typed.join(keys, ["file_id", "column_name"], "left").select(
         "file_id", "position", F.col("header").alias("source_name"), "column_name",
         F.coalesce(F.col("data_type"), F.lit("string")).alias("data_type"),

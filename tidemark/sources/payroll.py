@@ -248,14 +248,14 @@ def schema_drift_check(records: DataFrame, table_columns: list[str] | None = Non
                     ((F.size(missing) == 0) & (F.size(extra) == 0)).alias("compatible"))
 
 
-def long_fields(records: DataFrame, mode: str = "load") -> DataFrame:
+def long_fields(records: DataFrame, mode: str = "load", files: int | None = None) -> DataFrame:
     """One row per data record and header field: file_id, line_no, position, column_name, value.
 
     ``mode`` 'load' cleans as the loader does (bytes '?', trailing white space
     removed, empty NULL) and also nulls the missing-value tokens, as type
     inference wants; 'scan' reads as the profiling reader does.
     """
-    b = bound_records(records, replacement="?" if mode == "load" else None)
+    b = bound_records(records, replacement="?" if mode == "load" else None, files=files)
     def value(i):
         v = F.try_element_at(F.col("fields"), (i + 1).cast("int"))
         return null_missing_tokens(clean_text(v)) if mode == "load" else scan_text(v)
@@ -263,9 +263,9 @@ def long_fields(records: DataFrame, mode: str = "load") -> DataFrame:
         (i + 1).cast("int").alias("position"), n.alias("column_name"), value(i).alias("value")))))
 
 
-def record_values(records: DataFrame, mode: str = "scan") -> DataFrame:
+def record_values(records: DataFrame, mode: str = "scan", files: int | None = None) -> DataFrame:
     """One row per data record: file_id, line_no and its field values (aligned to the header) as an array."""
-    b = bound_records(records, replacement="?" if mode == "load" else None)
+    b = bound_records(records, replacement="?" if mode == "load" else None, files=files)
     def value(i):
         v = F.try_element_at(F.col("fields"), (i + 1).cast("int"))
         return null_missing_tokens(clean_text(v)) if mode == "load" else scan_text(v)
