@@ -202,7 +202,8 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     cut = max(names, key=len) + "_pieces"
     for kind in KINDS:
         docs = docs.withColumn(cut, pieces(F.col(text_col), kind))
-        docs = docs.withColumn(text_col, F.array_join(F.transform(cut, _masked(kind, F.col(cut), model)), ""))
+        masked = F.array_join(F.transform(cut, _masked(kind, F.col(cut), model)), "")
+        docs = docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), masked))
     return docs.select(names)
 
 

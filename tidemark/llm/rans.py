@@ -116,6 +116,8 @@ def decode(block: bytes, table: Table, start: int = 0, stop: int | None = None)
         slot = slots[i] = (state & mask).astype(np.int64)
         state = slot_share[slot] * (state >> bits) + slot_add[slot]
         need = np.flatnonzero(state < LOW)
+        if at + len(need) > len(words):
+            raise DamagedBlock("the stream ends too early")
         state[need] = (state[need] << WORD) | words[at:at + len(need)]
         at += len(need)
     ids = table.symbols[slot_place[slots.ravel()]][:min(n, to_point * size) - from_point * size]
