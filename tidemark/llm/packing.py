@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_arrays import slices
-from tidemark.llm.token_ids import END_ID, WordTableTokenizer, tokenizer_path
+from tidemark.llm.token_ids import END_ID, shared_tokenizer, tokenizer_path
 
 LENGTH = 2048
 GROUP_IDS = 4_000_000
@@ -116,7 +116,7 @@ def _group(ids: np.ndarray, doc_ids: list, sizes: np.ndarray, length: int, first
 
 def _pack(path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, sequence = WordTableTokenizer(path, end_id), TaskContext.get().partitionId() << 40
+        tokenizer, sequence = shared_tokenizer(path, end_id), TaskContext.get().partitionId() << 40
         ids, doc_ids, sizes, held = [], [], [], 0
 
         def close():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import rans
 from tidemark.llm.text_arrays import slices
-from tidemark.llm.token_ids import END_ID, WordTableTokenizer, tokenizer_path
+from tidemark.llm.token_ids import END_ID, shared_tokenizer, tokenizer_path
 from tidemark.session import scratch_dir
 
 SHARD_IDS = 2_000_000
@@ -38,7 +38,7 @@ def _shard(part: int, start: int, ids: np.ndarray, doc_ids: list, sizes: np.ndar
 
 def _write(path: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = WordTableTokenizer(path, end_id), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = shared_tokenizer(path, end_id), TaskContext.get().partitionId(), 0
         ids, doc_ids, sizes, held = [], [], [], 0
         for batch in batches:
             for rows in slices(batch, "text"):

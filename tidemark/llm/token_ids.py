@@ -11,12 +11,13 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
-MOST_WORDS = 400_000
+MOST_WORDS = 800_000
 MOST_IDS = 4_000_000
 INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
@@ -26,6 +27,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_units() -> dict[int, str]:
+    """The characters that byte-level vocabularies write for bytes: visible Latin-1 ones stand for themselves, the
+    others follow from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_UNITS = byte_units()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for; ``new`` lists those without ids yet."""
 
@@ -57,6 +69,7 @@ class WordTableTokenizer:
         self.bare = plain and any(s.get("type") == "Split" and s["behavior"] == "Removed" and s["invert"] and r"[^\s" in s["pattern"].get("Regex", "") for s in steps)
         self.blanks = plain and spec.get("normalizer") is None and len(steps) == 1 and steps[0].get("type") == "ByteLevel" \
             and steps[0]["use_regex"] and not steps[0]["add_prefix_space"]
+        self.tails = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,"}
         self._reset()
 
     def _reset(self) -> None:
@@ -71,10 +84,28 @@ class WordTableTokenizer:
         else:
             asked = words
             self.loose.extend(bytes(len(words)))
-        for low in range(0, len(asked), 1000):
-            for encoded in self.tokenizer.encode_batch_fast(asked[low:low + 1000], add_special_tokens=False):
-                self.ids.extend(encoded.ids)
-                self.ends.append(len(self.ids))
+        found = [self._plain_word(w) for w in asked] if self.bare or self.blanks else [None] * len(asked)
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for low in range(0, len(others), 1000):
+            part = others[low:low + 1000]
+            for i, encoded in zip(part, self.tokenizer.encode_batch_fast([asked[i] for i in part], add_special_tokens=False), strict=True):
+                found[i] = encoded.ids
+        for ids in found:
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+
+    def _plain_word(self, word: str) -> list[int] | None:
+        """Ids of letters up to U+00FF with at most a full stop or comma behind them, straight from the merge table.
+
+        Such a word needs no normalization but lower case, and its letters are one unit of the split pattern.
+        """
+        letters, tail = (word[:-1], self.tails[word[-1]]) if word[-1:] in self.tails else (word, [])
+        if not letters.lstrip(" ").isalpha() or (not letters.isascii() and max(letters) > "\xff"):
+            return None
+        if self.bare:
+            letters = letters.lower()
+        units = letters.encode().decode("latin-1").translate(BYTE_UNITS)
+        return [t.id for t in self.tokenizer.model.tokenize(units)] + tail
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end (null counts as empty) and the n + 1 offsets of the texts."""
@@ -115,3 +146,9 @@ class WordTableTokenizer:
             words[0] = " " + words[0]
             return words
         return [text]
+
+
+@lru_cache(maxsize=2)
+def shared_tokenizer(path: str, end_id: int = END_ID) -> WordTableTokenizer:
+    """The tokenizer of this process, whose word table serves all tasks that run in it."""
+    return WordTableTokenizer(path, end_id)
