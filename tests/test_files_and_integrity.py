@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import spark_rows
+from comparing import spark_rows
 from tidemark.operators.integrity import history_integrity_check, overlap_pairs
 from tidemark.sources.files import read_cleaned, write_cleaned
 

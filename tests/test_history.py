@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import spark_rows
+from comparing import spark_rows
 from tidemark.operators.history import (add_history_columns, latest_per_key, row_fingerprint, scd2_upsert)
 
 SCHEMA = "employee_id bigint, name string, department string, salary bigint, eff_date date"

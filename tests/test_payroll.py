@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from comparing import data_root
 from tidemark.functions.names import normalize_names
 from tidemark.functions.text import MISSING_TOKENS
 from tidemark.operators import inference

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, spark_rows
+from comparing import data_root, spark_rows
 from tidemark.operators.history import scd2_upsert
 from tidemark.plans.employee_history import opened_history
 from tidemark.plans.employee_reports import FEED_COLUMNS, table_settings

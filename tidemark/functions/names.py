@@ -32,11 +32,11 @@ def snake_name(header: str, position: int) -> str:
 
 
 def settle_collisions(names: list[str]) -> list[str]:
-    """Give the second, third, ... use of a name the suffix '_2', '_3', ..."""
-    out = []
-    for i, name in enumerate(names):
-        seen = names[:i].count(name)
-        out.append(name if seen == 0 else f"{name}_{seen + 1}")
+    """Give the second, third, ... use of a name the first free suffix of '_2', '_3', ...; all names end up different."""
+    out: list[str] = []
+    for name in names:
+        free = (f"{name}_{k}" for k in range(2, len(out) + 3) if f"{name}_{k}" not in out)
+        out.append(next(free) if name in out else name)
     return out
 
 
@@ -57,9 +57,10 @@ def snake_name_expr(header: Column, position: Column) -> Column:
 def normalize_names_expr(headers: Column) -> Column:
     """Spark version of :func:`normalize_names` over an ``array<string>`` header."""
     base = F.transform(headers, lambda h, i: snake_name_expr(h, i + 1))
-    return F.transform(
-        base,
-        lambda b, i: F.when(
-            F.size(F.filter(F.slice(base, 1, i), lambda x: x == b)) == 0, b
-        ).otherwise(F.concat(b, F.lit("_"), (F.size(F.filter(F.slice(base, 1, i), lambda x: x == b)) + 1).cast("string"))),
-    )
+
+    def settled(out: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(out) + 2), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.get(F.filter(numbered, lambda x: ~F.array_contains(out, x)), F.lit(0))
+        return F.concat(out, F.array(F.when(F.array_contains(out, name), free).otherwise(name)))
+
+    return F.aggregate(base, F.array().cast("array<string>"), settled)

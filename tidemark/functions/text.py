@@ -21,12 +21,18 @@ MISSING_TOKENS = [
 ]
 
 # One CSV field: a quoted field (doubled quotes stand for one quote; commas and
-# line breaks may appear inside) or an unquoted run without commas. The quoted
-# branch is written as an unrolled loop so long fields do not backtrack.
-CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# line breaks may appear inside) or an unquoted run without commas, after the
+# comma before it. No match is empty, and possessive loops neither backtrack nor
+# recurse, however many quotes a field holds.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 REPLACEMENT_CHAR = "�"
 
+# A run of well-formed UTF-8 sequences (one character stands for one byte), then a byte that belongs to none.
+STRAY_BYTE = (r"\G((?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+              r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+              r"|\xF4[\x80-\x8F][\x80-\xBF]{2})*+)[\x80-\xFF]")
+
 
 def clean_text(c: Column | str) -> Column:
     """Remove trailing white space; text that is then empty becomes NULL.
@@ -51,7 +57,11 @@ def decode_utf8(raw: Column | str) -> Column:
 
 def repair_utf8(raw: Column | str, replacement: str = "?") -> Column:
     """Decode bytes as UTF-8, turning each invalid byte (and any U+FFFD already present) into ``replacement``."""
-    return F.replace(decode_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(replacement))
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    marked = F.regexp_replace(F.decode(raw, "ISO-8859-1"), STRAY_BYTE, "$1" + replacement.replace("$", r"\$"))
+    whole = F.decode(F.encode(marked, "ISO-8859-1"), "UTF-8")
+    return F.replace(F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string")).otherwise(whole),
+                     F.lit(REPLACEMENT_CHAR), F.lit(replacement))
 
 
 def strip_final_cr(text: Column) -> Column:
@@ -61,7 +71,7 @@ def strip_final_cr(text: Column) -> Column:
 
 def csv_fields(text: Column) -> Column:
     """Split one CSV record into its fields, removing enclosing quotes and undoubling inner ones."""
-    parts = F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_PATTERN), 1)
     return F.transform(
         parts,
         lambda p: F.when(

@@ -190,14 +190,13 @@ def scd2_upsert(history: DataFrame | None, batch: DataFrame, keys: list[str], or
                 load_ts, tracked: list[str] | None = None, end_of_time: str = END_OF_TIME,
                 null_safe: bool = True, valid_from: str = "valid_from", valid_to: str = "valid_to",
                 is_current: str = "is_current", tie_break: list[str] | None = None,
-                broadcast_batch: bool = False, latest_ready: bool = False) -> tuple[DataFrame, MergeReport]:
+                latest_ready: bool = False) -> tuple[DataFrame, MergeReport]:
     """Merge one batch into a history as SCD Type 2 and return the whole new history.
 
     ``history`` None (or a table without history columns) is a first load.
     ``tracked`` defaults to every attribute except ``order_by``; an empty key
     list or a table without attributes is refused. Closing and opening share
-    the single ``load_ts``. Set ``broadcast_batch`` only after checking the
-    reduced batch's size. ``latest_ready`` says the batch is already one row
+    the single ``load_ts``. ``latest_ready`` says the batch is already one row
     per key with no NULL key.
     """
     hist_cols = [valid_from, valid_to, is_current]
@@ -222,8 +221,6 @@ def scd2_upsert(history: DataFrame | None, batch: DataFrame, keys: list[str], or
 
     b = latest.select(*[F.col(k) for k in keys], *[F.col(c).alias(f"__b_{c}") for c in tracked],
                       F.lit(True).alias("__in_batch"))
-    if broadcast_batch:
-        b = F.broadcast(b)
     marked = cur.select(*[F.col(c) for c in out_cols],
                         *[F.col(c).alias(f"__c_{c}") for c in tracked]).join(b, keys, "left")
     close = F.coalesce(F.col("__in_batch"), F.lit(False)) & differs("__c_", "__b_", tracked, null_safe)

@@ -2,9 +2,8 @@
 
 Joining record-level data to a per-file table on ``file_id`` with a shuffle
 would send every record of one file to one task; a single file may hold a
-large share of all records. The per-file side is broadcast when its row count
-is checked to be small, and otherwise both sides are salted so that a large
-file spreads over many tasks.
+large share of all records. Both sides are salted, so that a large file spreads
+over many tasks; Spark broadcasts the small side where its bytes allow it.
 """
 
 from __future__ import annotations
@@ -12,26 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a per-dataset table that may be broadcast; a row is a few hundred bytes.
-MAX_BROADCAST_ROWS = 200_000
 SALTS = 64
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                salt_cols: list[str] | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                salts: int = SALTS, known_rows: int | None = None) -> DataFrame:
-    """Join ``big`` to a small table keyed by ``on`` (``how`` is 'inner' or 'left').
+                salt_cols: list[str] | None = None, salts: int = SALTS) -> DataFrame:
+    """Join ``big`` to a small table keyed by ``on``.
 
-    The small side's row count is measured first; within the limit it is
-    broadcast, beyond it each small row is repeated ``salts`` times and big
-    rows pick one copy by a hash of ``salt_cols``. ``known_rows`` is an upper
-    bound the caller already has, which saves counting.
+    Each small row is repeated ``salts`` times, and big rows pick one copy by a hash of ``salt_cols``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    rows = known_rows if known_rows is not None else small.count()
-    if rows <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on, how)
     salt_cols = salt_cols or [c for c in big.columns if c not in on][:1]
     salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)).cast("int"))

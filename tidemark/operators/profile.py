@@ -159,8 +159,9 @@ def _numeric_stats(vc: DataFrame, g: list[str], moments: DataFrame) -> DataFrame
     key = [*g, "column_name"]
     nums = vc.where(F.col("is_numeric") & F.col("number").isNotNull()).select(*key, "number", "cnt")
     basic = nums.groupBy(*key).agg(F.sum("cnt").alias("n"))
-    ranged = nums.repartitionByRange(*[F.col(c) for c in key], F.col("number")) \
-        .withColumn("__pid", F.spark_partition_id())
+    # Stored with the partition numbers: both uses below must see the same slices.
+    ranged = materialize(nums.repartitionByRange(*[F.col(c) for c in key], F.col("number"))
+                         .withColumn("__pid", F.spark_partition_id()))
     slices = ranged.groupBy("__pid", *key).agg(F.sum("cnt").alias("__slice"))
     before = Window.partitionBy(*key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("__pid", *key, F.coalesce(F.sum("__slice").over(before), F.lit(0)).alias("__offset"))

@@ -16,8 +16,6 @@ from tidemark.plans.employee_reports import (FEED_COLUMNS, clean_feed_strings, r
 from tidemark.session import materialize
 from tidemark.settings import LoadSettings
 
-# Reduced batches up to this many rows are broadcast into the merge.
-MERGE_BROADCAST_ROWS = 2_000_000
 
 LOAD_TS = "2025-01-01 00:00:00"
 AS_OF = "2022-06-30 00:00:00"
@@ -88,13 +86,12 @@ def _upsert(spark, data_dir, null_safe: bool) -> DataFrame:
     s, tracked = _context(spark, data_dir)
     # The reduced batch feeds both sides of the merge: compute it once.
     latest = materialize(latest_batch(spark, data_dir, s))
-    small = latest.count() <= MERGE_BROADCAST_ROWS
     merged, _ = H.scd2_upsert(opened_history(spark, data_dir, s), latest,
                               s.business_keys, s.order_by, LOAD_TS, tracked=tracked,
                               end_of_time=s.end_of_time, null_safe=null_safe,
                               valid_from=s.valid_from_col, valid_to=s.valid_to_col,
                               is_current=s.is_current_col, tie_break=tracked,
-                              broadcast_batch=small, latest_ready=True)
+                              latest_ready=True)
     return merged
 
 
@@ -170,7 +167,6 @@ UNION ALL {EXPIRE_VERSIONS_SQL}
 UNION ALL {INSERT_VERSIONS_SQL}"""
 
 
-
 def _hash(alias: str) -> str:
     return f"md5({alias}.name || '||' || {alias}.department || '||' || CAST({alias}.salary AS VARCHAR))"
 

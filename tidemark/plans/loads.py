@@ -27,9 +27,6 @@ from tidemark.operators.history import latest_per_key, scd2_upsert
 from tidemark.plans.tables import Warehouse, move_file
 from tidemark.settings import LoadSettings
 
-# Reduced batches up to this many rows are broadcast into the merge.
-MERGE_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass
 class LoadResult:
@@ -131,12 +128,11 @@ def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_b
     latest_path = wh.zone(f"latest/{s.table_name}")
     latest.write.parquet(latest_path)
     latest = wh.spark.read.parquet(latest_path)
-    small = latest.count() <= MERGE_BROADCAST_ROWS
     target = wh.read(s.target_db, s.table_name)
     before_n, before_closed = wh.counts.get((s.target_db, s.table_name)) or _counts(target, s.is_current_col)
     merged, report = scd2_upsert(target, latest, keys, s.order_by, load_ts, tracked=tracked,
                                  end_of_time=s.end_of_time, valid_from=s.valid_from_col, valid_to=s.valid_to_col,
-                                 is_current=s.is_current_col, broadcast_batch=small, latest_ready=True)
+                                 is_current=s.is_current_col, latest_ready=True)
     wh.publish(s.target_db, s.table_name, merged.select(*data_cols, *s.history_cols), sort_by=[s.is_current_col])
     after_n, after_closed = _counts(wh.read(s.target_db, s.table_name), s.is_current_col)
     wh.counts[(s.target_db, s.table_name)] = (after_n, after_closed)
@@ -231,7 +227,11 @@ def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
     spec = spec or typed_spec(cleaned.select(*data_cols))
     key_cols = key_cols if key_cols is not None else s.business_keys
     provision(wh, s, spec, key_cols)
-    closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
+    try:
+        closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
+    except Exception:
+        wh.discard_created(s.target_db, s.table_name)  # a failed first load leaves no target
+        raise
     rows = staged + wh.spark.read.parquet(side["quarantine"]).count()
     archive_files(wh.spark, archive or [])
     return LoadResult(s.table_name, "full_load", rows, closed, opened, bk, tracked, side)

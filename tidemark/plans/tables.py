@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +37,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Rename one file (creating the target's folder); fails rather than overwrite."""
+    """Rename one file (creating the target's folder); a taken name gets the suffix .copy2, .copy3, ..."""
     fs, src = _hadoop_fs(spark, source)
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dst):
-        raise FileExistsError(target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    dst, copy = path(target), 1
+    while fs.exists(dst):  # a path may be delivered again
+        copy += 1
+        dst = path(f"{target}.copy{copy}")
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
@@ -53,18 +56,31 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.counts: dict[tuple[str, str], tuple[int, int]] = {}
+        self.names: dict[str, str] = {}
+        self.created: dict[tuple[str, str], str] = {}
+
+    def namespace(self, db: str) -> str:
+        """The catalog's name for ``db``: the same, or with a suffix of this warehouse if another owner has that name."""
+        if db not in self.names:
+            name, own = db, f"{self.root}/{db}.db".replace("file:", "")
+            if self.spark.catalog.databaseExists(db):
+                where = self.spark.catalog.getDatabase(db).locationUri.replace("file:", "")
+                if "/" + where.lstrip("/") != "/" + own.lstrip("/"):
+                    name = f"{db}_{zlib.crc32(self.root.encode()):08x}"
+            self.names[db] = name
+        return self.names[db]
 
     def qualified(self, db: str, table: str) -> str:
-        return f"`{db}`.`{table}`"
+        return f"`{self.namespace(db)}`.`{table}`"
 
     def table_root(self, db: str, table: str) -> str:
         return f"{self.root}/{db}/{table}"
 
     def create_namespace(self, db: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(db)}` LOCATION '{self.root}/{db}.db'")
 
     def location(self, db: str, table: str) -> str | None:
-        if not self.spark.catalog.tableExists(f"{db}.{table}"):
+        if not self.spark.catalog.tableExists(f"{self.namespace(db)}.{table}"):
             return None
         for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(db, table)}").collect():
             if r[0] == "Location":
@@ -72,19 +88,21 @@ class Warehouse:
         return None
 
     def _cataloged(self, db: str, table: str) -> bool:
-        """Whether the catalog has this table *in this warehouse*.
-
-        A catalog entry of the same name that points elsewhere (another
-        warehouse root used earlier in the session) is unregistered; being an
-        external table, its files are not touched.
-        """
+        """Whether the catalog has this table; one that lies outside this warehouse is refused, never changed."""
         loc = self.location(db, table)
         if loc is None:
             return False
-        if loc.replace("file:", "").startswith(self.root.replace("file:", "")):
-            return True
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(db, table)}")
-        return False
+        if not loc.replace("file:", "").startswith(self.root.replace("file:", "") + "/"):
+            raise ValueError(f"{self.qualified(db, table)} lies at {loc}, outside {self.root}")
+        return True
+
+    def discard_created(self, db: str, table: str) -> None:
+        """Take back a table that this object has created and never filled."""
+        path = self.created.pop((db, table), None)
+        if path is not None and (self.location(db, table) or "").endswith(path.rsplit("/", 1)[-1]):
+            self.spark.sql(f"DROP TABLE {self.qualified(db, table)}")
+            fs, p = _hadoop_fs(self.spark, path)
+            fs.delete(p, True)
 
     def exists(self, db: str, table: str) -> bool:
         if self._cataloged(db, table):
@@ -124,6 +142,7 @@ class Warehouse:
             props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(db, table)} ({schema}) USING parquet "
                        f"LOCATION '{path}'{props}")
+        self.created[db, table] = path
         return True
 
     def _register(self, db: str, table: str) -> None:
@@ -141,8 +160,8 @@ class Warehouse:
         self._register(db, table)
         if not self._cataloged(db, table):
             return None
-        self.spark.catalog.refreshTable(f"{db}.{table}")
-        return self.spark.table(f"{db}.{table}")
+        self.spark.catalog.refreshTable(f"{self.namespace(db)}.{table}")
+        return self.spark.table(f"{self.namespace(db)}.{table}")
 
     def publish(self, db: str, table: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next version, then switch the catalog to it (the commit).
@@ -156,7 +175,7 @@ class Warehouse:
         self.create_namespace(db)
         if self._cataloged(db, table):
             self.spark.sql(f"ALTER TABLE {self.qualified(db, table)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{db}.{table}")
+            self.spark.catalog.refreshTable(f"{self.namespace(db)}.{table}")
         else:
             self.spark.sql(f"CREATE TABLE {self.qualified(db, table)} USING parquet LOCATION '{path}'")
         return path

@@ -25,7 +25,7 @@ def physical_path(zone_root: str, path: str) -> str:
 def relative_path(file_path: Column, zone_root: str) -> Column:
     """The landed path (below ``zone_root``) of a file URI such as ``file:///zone/raw/x.json``."""
     root = zone_root.rstrip("/").replace("file://", "").replace("file:", "")
-    decoded = F.url_decode(file_path)
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself in paths
     start = F.instr(decoded, root) + F.lit(len(root) + 1)
     return decoded.substr(start, F.length(decoded))
 
