@@ -32,6 +32,7 @@ TOXIC_TEXTS = 1500
 CLEAN_TEXTS = 3000
 TEXT_CHARS = 10_000
 CLEAN_WORDS = 30_000
+TEXTS_AT_ONCE = 300
 GROW = 0.8
 FALSE_SHARE = 0.01
 HARD_WORDS = 3000
@@ -124,21 +125,27 @@ def _runs(codes: np.ndarray, n: int) -> np.ndarray:
     return np.where(good, out, -1)
 
 
+def _run_documents(texts: list[str], n: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Different (run of ``n`` letters, text number) pairs in order; only ``wanted`` runs if given. A few texts at a time."""
+    found = [np.zeros((0, 2), np.int64)]
+    for low in range(0, len(texts), TEXTS_AT_ONCE):
+        codes, offsets = letters(texts[low:low + TEXTS_AT_ONCE])
+        runs = _runs(codes, n)
+        doc = low + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(runs)]
+        keep = runs >= 0 if wanted is None else np.isin(runs, wanted)
+        found.append(np.unique(np.stack([runs[keep], doc[keep]], 1), axis=0))
+    pairs = np.concatenate(found)
+    return pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+
+
 def choose_landmarks(toxic: list[str], clean: list[str], most: int = LANDMARKS) -> list[np.ndarray]:
     """Letter runs that mark toxic texts and hardly any clean ones, each chosen for the texts that the earlier ones miss."""
     least, held = max(3, len(toxic) // 50), {}
     for n in RUN_LETTERS:
-        codes, offsets = letters(toxic)
-        runs = _runs(codes, n)
-        doc = np.repeat(np.arange(len(toxic)), np.diff(offsets))[:len(runs)]
-        pairs = np.unique(np.stack([runs, doc], 1)[runs >= 0], axis=0)
+        pairs = _run_documents(toxic, n)
         values, counts = np.unique(pairs[:, 0], return_counts=True)
         values = values[counts >= least]
-        codes, offsets = letters(clean)
-        runs = _runs(codes, n)
-        doc = np.repeat(np.arange(len(clean)), np.diff(offsets))[:len(runs)]
-        there = np.isin(runs, values)
-        seen, often = np.unique(np.unique(np.stack([runs[there], doc[there]], 1), axis=0)[:, 0], return_counts=True)
+        seen, often = np.unique(_run_documents(clean, n, values)[:, 0], return_counts=True)
         wrong = dict(zip(seen.tolist(), often.tolist(), strict=True))
         pairs = pairs[np.isin(pairs[:, 0], values)]
         for value, docs in zip(values.tolist(), np.split(pairs[:, 1], np.flatnonzero(np.diff(pairs[:, 0])) + 1), strict=True) if len(values) else ():
@@ -236,7 +243,8 @@ def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
         model = ToxicityModel(np.tensordot((whiten @ machine[:-1]).astype(np.float32), np.stack(tables), 1), float(machine[-1]), 0.0, 0.0)
         hardest = np.argsort(-word_sums(every, model.weights)[0], kind="stable")[:HARD_WORDS]
         others = sorted({*others, *(found[1][i] for i in hardest)})
-    worst = np.append(model.worst_words(toxic), model.worst_words(clean))
+    texts = [*toxic, *clean]
+    worst = np.concatenate([model.worst_words(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)])
     model.slope, model.base = fit_probability(worst, np.append(np.ones(len(toxic)), np.zeros(len(clean))))
     return model
 
