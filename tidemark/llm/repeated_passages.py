@@ -1,6 +1,6 @@
 """Removes passages that repeat an earlier document: every string of 50 bytes that also starts in one with a smaller id.
 
-Documents are stored in blocks of whole texts. Each string of 50 bytes has a key, the smallest hash of the 16-byte grams
+Documents are stored in blocks of whole texts. Each string of 50 bytes has a key, the smallest hash of the 24-byte grams
 in it, and neighbouring strings mostly share theirs, so a run of them travels as one piece of text. Only pieces whose key
 occurs again leave their block. Equal pieces are combined first; different pieces with one key are sorted by their suffixes
 (``suffix_array``), which brings equal strings together. Keys with very many pieces travel as single strings instead,
@@ -21,7 +21,7 @@ from tidemark.llm.text_arrays import BYTE_CODES, mix, powers, slices, utf8
 from tidemark.session import scratch_dir
 
 PASSAGE_BYTES = 50
-GRAM_BYTES = 16
+GRAM_BYTES = 24
 PIECE_STRINGS = 64
 CROWDED_PIECES = 20_000
 SORT_ROWS = 5_000
