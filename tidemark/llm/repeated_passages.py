@@ -36,7 +36,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = utf8(part.column("text"))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part.column("id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([data.tobytes()], pa.binary())], ["ids", "sizes", "data"])
+                pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary())],
+                ["ids", "sizes", "data"])
 
 
 class Block:
@@ -44,9 +45,9 @@ class Block:
 
     def __init__(self, batch: pa.RecordBatch, row: int, width: int):
         self.width = width
-        self.data = np.frombuffer(batch.column("data")[row].as_buffer(), np.uint8)
         self.ids = batch.column("ids")[row].values
         self.offsets = np.append(0, np.cumsum(batch.column("sizes")[row].values.to_numpy()))
+        self.data = np.frombuffer(pa.decompress(batch.column("data")[row].as_buffer(), int(self.offsets[-1]), "zstd"), np.uint8)
         self.doc = np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))
         self.owner = self.ids.fill_null(NO_ID).to_numpy()[self.doc]
         n, gram = len(self.data), min(GRAM_BYTES, width)
