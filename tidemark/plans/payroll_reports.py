@@ -90,14 +90,6 @@ def payroll_apply_schema(spark, data_dir):
     return P.apply_schema(payroll_records(spark, data_dir), P.PAYROLL_SPEC)
 
 
-def payroll_quarantine_bad_records(spark, data_dir):
-    return P.quarantine_bad_records(payroll_records(spark, data_dir), P.PAYROLL_SPEC)
-
-
-def payroll_load_staging(spark, data_dir):
-    return P.load_staging(payroll_records(spark, data_dir), P.PAYROLL_SPEC)
-
-
 def payroll_type_conformance_report(spark, data_dir):
     return P.type_conformance_report(payroll_records(spark, data_dir), P.PAYROLL_SPEC)
 

@@ -165,10 +165,14 @@ def apply_schema(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC)
 
 def quarantine_bad_records(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
     """Records that cannot load: wrong field count ('field_count', wins) or a spec value that does not convert."""
-    t = typed_records(records, spec)
+    return bad_records(typed_records(records, spec))
+
+
+def bad_records(typed: DataFrame) -> DataFrame:
+    """The records of :func:`typed_records` that cannot load, with the reason and the raw bytes."""
     reason = (F.when(~F.col("field_count_ok"), F.lit("field_count"))
               .when(F.size("bad_columns") > 0, F.lit("bad_value")))
-    return t.select("file_id", "line_no", reason.alias("reason"),
+    return typed.select("file_id", "line_no", reason.alias("reason"),
                     F.when(F.col("field_count_ok"), F.col("bad_columns"))
                     .otherwise(F.array().cast("array<string>")).alias("bad_columns"), "raw") \
         .where(F.col("reason").isNotNull())
@@ -209,8 +213,13 @@ def load_staging(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC)
     """Typed data records of every file that loads as a whole (see :func:`file_verdicts`)."""
     files = file_count(records)
     t = materialize(typed_records(records, spec, files))
-    good = file_verdicts(records, spec, files, typed=t).where(F.col("loads")).select("file_id")
-    return lookup_join(t, good, ["file_id"], "left_semi", salt_cols=["line_no"]) \
+    return loading_records(t, file_verdicts(records, spec, files, typed=t), spec)
+
+
+def loading_records(typed: DataFrame, verdicts: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
+    """The typed records of the files that load."""
+    good = verdicts.where(F.col("loads")).select("file_id")
+    return lookup_join(typed, good, ["file_id"], "left_semi", salt_cols=["line_no"]) \
         .select("file_id", "line_no", *spec_columns(spec))
 
 
@@ -274,7 +283,7 @@ def record_values(records: DataFrame, mode: str = "scan", files: int | None = No
 
 
 __all__ = [
-    "PAYROLL_SPEC", "SCAN_COLUMNS", "MISSING_TOKENS", "apply_schema", "bound_records", "file_verdicts", "headers",
-    "load_staging", "long_fields", "normalized_header", "quarantine_bad_records", "record_values",
+    "PAYROLL_SPEC", "SCAN_COLUMNS", "MISSING_TOKENS", "apply_schema", "bad_records", "bound_records", "file_verdicts", "headers",
+    "load_staging", "loading_records", "long_fields", "normalized_header", "quarantine_bad_records", "record_values",
     "repair_records", "scan_csv", "schema_drift_check", "type_conformance_report", "typed_records",
 ]
