@@ -91,11 +91,6 @@ def employee_suggest_rules(spark, data_dir):
     return quality.suggest_rules(employee_feed(spark, data_dir))
 
 
-def employee_quality_report(spark, data_dir):
-    s = table_settings(spark, data_dir, "employees")
-    return quality.quality_report(employee_feed(spark, data_dir), s.not_null, s.unique, s.missing_threshold)
-
-
 def employee_drop_duplicate_rows(spark, data_dir):
     return keys.drop_duplicate_rows(employee_feed(spark, data_dir))
 
