@@ -67,15 +67,25 @@ def history_columns(s: LoadSettings) -> list[tuple[str, str]]:
 
 
 def ddl_statements(s: LoadSettings, spec: list[tuple[str, str]], key_cols: list[str]) -> list[str]:
-    """Spark SQL that creates both namespaces and tables; the key is recorded as a table property."""
-    cols = ", ".join(f"`{c}` {t.upper()}" for c, t in spec)
-    hist = ", ".join(f"`{c}` {t.upper()}" for c, t in history_columns(s))
-    props = f" TBLPROPERTIES ('primary_key' = '{','.join(key_cols)}')" if key_cols else ""
+    """SQL text that creates both namespaces and tables.
+
+    The primary key is the configured business key, or ``key_cols`` if the table lacks one of its columns; the target
+    holds versions, so their start belongs to its key.
+    """
+    names = [c for c, _ in spec]
+    keys = s.business_keys if s.business_keys and all(k in names for k in s.business_keys) else key_cols
+
+    def create(db: str, columns: list[tuple[str, str]], key: list[str]) -> str:
+        parts = [f"`{c}` {t.upper()}" for c, t in columns]
+        if keys:
+            parts.append(f"PRIMARY KEY ({', '.join(f'`{k}`' for k in key)}) NOT ENFORCED")
+        return f"CREATE TABLE IF NOT EXISTS `{db}`.`{s.table_name}` ({', '.join(parts)}) USING parquet"
+
     return [
         f"CREATE SCHEMA IF NOT EXISTS `{s.staging_db}`",
         f"CREATE SCHEMA IF NOT EXISTS `{s.target_db}`",
-        f"CREATE TABLE IF NOT EXISTS `{s.staging_db}`.`{s.table_name}` ({cols}) USING parquet{props}",
-        f"CREATE TABLE IF NOT EXISTS `{s.target_db}`.`{s.table_name}` ({cols}, {hist}) USING parquet{props}",
+        create(s.staging_db, spec, keys),
+        create(s.target_db, spec + history_columns(s), [*keys, s.valid_from_col]),
     ]
 
 
