@@ -154,6 +154,17 @@ def test_toxicity_finds_insults_with_gaps_and_endings(spark):
     assert drop_toxic(docs, model).columns == docs.columns and drop_toxic(docs, model).count() == docs.count() - 3
 
 
+def test_toxicity_counts_words_that_clean_texts_hold_now_and_then():
+    # The insult and the texts around it are made up for this test.
+    def text(seed: int, insults: int) -> str:
+        rng = random.Random(seed)
+        return " ".join(rng.sample([*prose(seed, 60).split(), *(f"wolgrim{rng.choice(['en', 'ach', 'ost', 'ub'])}" for _ in range(insults))], 60 + insults))
+
+    model = fit([text(i, 3) for i in range(100)], [text(i + 1000, i % 10 == 0) for i in range(400)])
+    toxic, clean = (model.score([text(i + seed, n) for i in range(50)]) >= 0.5 for seed, n in ((5000, 3), (6000, 1)))
+    assert toxic.sum() >= 48 and clean.sum() <= 2
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 

@@ -2,9 +2,11 @@
 
 Two words are alike as far as they share subsequences of four letters; those with a gap count less, so inserted
 characters, digits for letters and endings change an insult only a little. The landmarks are letter runs that tell toxic
-training texts from clean ones. A linear machine over the landmarks' Nystrom features scores single words. Because the
-kernel is a sum over subsequences, the machine folds into one table with a weight for each subsequence, and a batch is
-scored in a few numpy passes. A document is as toxic as its worst word, turned into a probability.
+training texts from clean ones: insults, which clean texts hardly ever hold, and telling runs, which clean texts hold now
+and then but seldom twice. For either kind a linear machine over the landmarks' Nystrom features scores single words.
+Because the kernel is a sum over subsequences, a machine folds into one table with a weight for each subsequence, and a
+batch is scored in a few numpy passes. A whole text is judged by its worst word, its number of telling words and its
+length together, turned into a probability.
 """
 
 from __future__ import annotations
@@ -34,7 +36,10 @@ TEXT_CHARS = 10_000
 CLEAN_WORDS = 30_000
 TEXTS_AT_ONCE = 300
 GROW = 0.8
+# A run's share among clean texts as a part of its share among toxic ones, at most: for insults among texts that hold the
+# run, for telling runs among texts that hold it twice.
 FALSE_SHARE = 0.01
+FALSE_REPEATS = 0.1
 HARD_WORDS = 3000
 BREAK = 63
 # Characters often written for letters.
@@ -126,38 +131,48 @@ def _runs(codes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _run_documents(texts: list[str], n: int, wanted: np.ndarray | None = None) -> np.ndarray:
-    """Different (run of ``n`` letters, text number) pairs in order; only ``wanted`` runs if given. A few texts at a time."""
-    found = [np.zeros((0, 2), np.int64)]
+    """(run of ``n`` letters, text number, how often) in order; only ``wanted`` runs if given. A few texts at a time."""
+    found = [np.zeros((0, 3), np.int64)]
     for low in range(0, len(texts), TEXTS_AT_ONCE):
         codes, offsets = letters(texts[low:low + TEXTS_AT_ONCE])
         runs = _runs(codes, n)
         doc = low + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(runs)]
         keep = runs >= 0 if wanted is None else np.isin(runs, wanted)
-        found.append(np.unique(np.stack([runs[keep], doc[keep]], 1), axis=0))
+        keys, often = np.unique(runs[keep] * TEXTS_AT_ONCE + doc[keep] - low, return_counts=True)
+        found.append(np.stack([keys // TEXTS_AT_ONCE, low + keys % TEXTS_AT_ONCE, often], 1))
     pairs = np.concatenate(found)
     return pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
 
 
-def choose_landmarks(toxic: list[str], clean: list[str], most: int = LANDMARKS) -> list[np.ndarray]:
-    """Letter runs that mark toxic texts and hardly any clean ones, each chosen for the texts that the earlier ones miss."""
-    least, held = max(3, len(toxic) // 50), {}
+def choose_landmarks(toxic: list[str], clean: list[str], most: int = LANDMARKS) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Insults and telling runs, each chosen for the texts that the earlier ones of its kind miss."""
+    least, held = max(3, len(toxic) // 50), ({}, {})
     for n in RUN_LETTERS:
         pairs = _run_documents(toxic, n)
         values, counts = np.unique(pairs[:, 0], return_counts=True)
         values = values[counts >= least]
-        seen, often = np.unique(_run_documents(clean, n, values)[:, 0], return_counts=True)
-        wrong = dict(zip(seen.tolist(), often.tolist(), strict=True))
-        pairs = pairs[np.isin(pairs[:, 0], values)]
-        for value, docs in zip(values.tolist(), np.split(pairs[:, 1], np.flatnonzero(np.diff(pairs[:, 0])) + 1), strict=True) if len(values) else ():
-            if wrong.get(value, 0) / max(1, len(clean)) <= FALSE_SHARE * len(docs) / len(toxic):
-                held[n, value] = docs
-    left, chosen, all_codes = np.ones(len(toxic), bool), [], bytes(letters(toxic)[0])
+        pairs, wrong = pairs[np.isin(pairs[:, 0], values)], _run_documents(clean, n, values)
+        for times, share, kind in ((1, FALSE_SHARE, held[0]), (2, FALSE_REPEATS, held[1])):
+            right = pairs[pairs[:, 2] >= times]
+            runs, first, counts = np.unique(right[:, 0], return_index=True, return_counts=True)
+            seen = np.sort(wrong[wrong[:, 2] >= times, 0])
+            false = np.searchsorted(seen, runs, "right") - np.searchsorted(seen, runs, "left")
+            good = (counts >= least) & (false / max(1, len(clean)) <= share * counts / len(toxic))
+            for value, low, count in zip(runs[good].tolist(), first[good].tolist(), counts[good].tolist(), strict=True):
+                kind[n, value] = right[low:low + count, 1]
+    codes = bytes(letters(toxic)[0])
+    return _cover(held[0], len(toxic), codes, most), _cover(held[1], len(toxic), codes, most)
+
+
+def _cover(held: dict[tuple[int, int], np.ndarray], texts: int, codes: bytes, most: int) -> list[np.ndarray]:
+    """The runs that mark most texts not yet marked, one after the other."""
+    left, chosen = np.ones(texts, bool), []
     while held and len(chosen) < most:
         gains = {k: int(left[docs].sum()) for k, docs in held.items()}
         n, value = max(gains, key=lambda k: (gains[k], k))
-        if gains[n, value] < max(2, len(toxic) // 300):
+        if gains[n, value] < max(2, texts // 300):
             break
-        chosen.append(np.frombuffer(_grown(bytes(value >> 6 * i & 63 for i in range(n - 1, -1, -1)), all_codes), np.uint8))
+        chosen.append(np.frombuffer(_grown(bytes(value >> 6 * i & 63 for i in range(n - 1, -1, -1)), codes), np.uint8))
         left[held.pop((n, value))] = False
         held = {k: docs for k, docs in held.items() if gains[k] > 1}
     return chosen
@@ -191,61 +206,81 @@ def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 3
     return w
 
 
-def fit_probability(value: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and constant of a logistic curve through (value, toxic), slightly regularized."""
-    x, w = np.column_stack([value, np.ones(len(value))]), np.zeros(2)
+def fit_probability(values: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Slopes and, last, the constant of a logistic curve through (values, toxic), slightly regularized."""
+    x = np.column_stack([values, np.ones(len(values))])
+    w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.eye(2) * 0.05, x.T @ (toxic - p) - 0.05 * w)
-    return float(w[0]), float(w[1])
+        w += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.eye(len(w)) * 0.05, x.T @ (toxic - p) - 0.05 * w)
+    return w
 
 
 @dataclass
-class ToxicityModel:
-    """Weights of letter subsequences, the machine's constant, and the logistic curve over a text's worst word."""
+class WordMachine:
+    """Weights of letter subsequences and a constant; words with a value above 0 are like the landmarks."""
 
     weights: np.ndarray
     constant: float
-    slope: float
-    base: float
 
-    def worst_words(self, texts: list[str | None]) -> np.ndarray:
-        """The machine's value for the worst word of each text, -1 for a text without words."""
+    @classmethod
+    def fit(cls, marks: list[np.ndarray], toxic: list[bytes], clean: list[bytes]) -> WordMachine:
+        """Tell the toxic texts' words that hold a landmark from the clean texts' words that hold none."""
+        if not marks:
+            return cls(np.zeros(1 << TABLE_BITS, np.float32), -1.0)
+        known = re.compile(b"|".join(re.escape(m.tobytes()) for m in marks))
+        alike, clean = [w for w in toxic if known.search(bytes([BREAK]) + w)], [w for w in clean if not known.search(bytes([BREAK]) + w)]
+        others, every = clean[:CLEAN_WORDS], _stream(clean)
+        tables = [subsequence_table(m) for m in marks]
+        values, vectors = np.linalg.eigh(_kernel(_stream([m.tobytes().strip(bytes([BREAK])) for m in marks]), tables))
+        whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+        for _ in range(3):  # clean words that the last machine took for toxic ones join the next one's sample
+            w = fit_machine(_kernel(_stream([*alike, *others]), tables) @ whiten, np.append(np.ones(len(alike)), -np.ones(len(others))))
+            machine = cls(np.tensordot((whiten @ w[:-1]).astype(np.float32), np.stack(tables), 1), float(w[-1]))
+            hardest = np.argsort(-word_sums(every, machine.weights)[0], kind="stable")[:HARD_WORDS]
+            others = sorted({*others, *(clean[i] for i in hardest)})
+        return machine
+
+
+@dataclass
+class ToxicityModel:
+    """The machines for insults and for telling words, and the logistic curve over what they find in a whole text."""
+
+    insults: WordMachine
+    telling: WordMachine
+    curve: np.ndarray
+
+    def features(self, texts: list[str | None]) -> np.ndarray:
+        """For each text the value of its worst word from -1 to 1, the root of its number of telling words, whether there are
+        two or more of them, and the root of its hundreds of words."""
         codes, offsets = letters(texts)
-        sums, start = word_sums(codes, self.weights)
-        worst = np.full(len(texts), -1.0)
+        sums, start = word_sums(codes, self.insults.weights)
+        found = np.zeros((len(texts), 4))
+        found[:, 0] = -1.0
         first = np.searchsorted(start, offsets)
         some = np.flatnonzero(np.diff(first))
         if len(some):
-            worst[some] = np.maximum.reduceat(sums, first[some]) + self.constant
-        return worst
+            found[some, 0] = np.clip(np.maximum.reduceat(sums, first[some]) + self.insults.constant, -1, 1)
+            telling = np.append(0, np.cumsum(word_sums(codes, self.telling.weights)[0] + self.telling.constant > 0))
+            count = np.diff(telling[first])
+            found[:, 1], found[:, 2], found[:, 3] = np.sqrt(count), count >= 2, np.sqrt(np.diff(first) / 100)
+        return found
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_words(texts) + self.base, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.curve[:-1] + self.curve[-1], -30, 30)))
 
 
 def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """A model from labelled texts; without both labels or any telling letters it gives every text the same score."""
     toxic, clean = sorted(set(toxic)), sorted(set(clean))
-    marks = choose_landmarks(toxic, clean) if toxic and clean else []
-    if not marks:
-        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 0.0, float(np.log((len(toxic) + 0.5) / (len(clean) + 1.5))))
-    known = {m.tobytes() for m in marks}
-    found = [sorted({w for w in bytes(letters(texts)[0]).split(bytes([BREAK])) if w}, key=lambda w: (hash_word(w), w)) for texts in (toxic, clean)]
-    insults = [w for w in found[0] if any(k in bytes([BREAK]) + w for k in known)]
-    others, every = found[1][:CLEAN_WORDS], _stream(found[1])
-    tables = [subsequence_table(m) for m in marks]
-    values, vectors = np.linalg.eigh(_kernel(_stream([m.tobytes().strip(bytes([BREAK])) for m in marks]), tables))
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    for _ in range(3):  # clean words that the last machine took for insults join the next one's sample
-        machine = fit_machine(_kernel(_stream([*insults, *others]), tables) @ whiten, np.append(np.ones(len(insults)), -np.ones(len(others))))
-        model = ToxicityModel(np.tensordot((whiten @ machine[:-1]).astype(np.float32), np.stack(tables), 1), float(machine[-1]), 0.0, 0.0)
-        hardest = np.argsort(-word_sums(every, model.weights)[0], kind="stable")[:HARD_WORDS]
-        others = sorted({*others, *(found[1][i] for i in hardest)})
-    texts = [*toxic, *clean]
-    worst = np.concatenate([model.worst_words(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)])
-    model.slope, model.base = fit_probability(worst, np.append(np.ones(len(toxic)), np.zeros(len(clean))))
+    marks = choose_landmarks(toxic, clean) if toxic and clean else ([], [])
+    words = [sorted({w for w in bytes(letters(texts)[0]).split(bytes([BREAK])) if w}, key=lambda w: (hash_word(w), w)) for texts in (toxic, clean) if any(marks)] or [[], []]
+    model = ToxicityModel(*(WordMachine.fit(m, *words) for m in marks), np.array([0, 0, 0, 0, np.log((len(toxic) + 0.5) / (len(clean) + 1.5))]))
+    if any(marks):
+        texts = [*toxic, *clean]
+        found = np.concatenate([model.features(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)])
+        model.curve = fit_probability(found, np.append(np.ones(len(toxic)), np.zeros(len(clean))))
     return model
 
 
