@@ -199,6 +199,18 @@ def test_license_notices_with_their_places(spark):
     assert (found[1]["notices"][0]["begin"], found[1]["notices"][0]["stop"]) == (2, 7)
 
 
+def test_license_relatives_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or any later version"
+    bsd = "and/or other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    cases = [(gnu.format("General", 3), ["GPL-3.0"]), (gnu.format("General", 2), ["GPL-2.0"]), (gnu.format("Lesser General", "2.1"), ["LGPL-2.1"]), (gnu.format("Affero General", 3), ["AGPL-3.0"]),
+             ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]), ("This work is licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+             ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["GPL-3.0"]), ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]), ("Licensed under CC BY-NC-SA 3.0.", ["CC-BY-NC-SA-3.0"]),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]), ("licensed under the MIT license", ["MIT"]), (bsd.format(""), ["BSD-2-Clause"]),
+             (bsd.format("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software."), ["BSD-3-Clause"])]
+    found = {r["doc_id"]: r["licenses"] for r in find_licenses(table(spark, [(i, f"{prose(i)} {text} {prose(i + 50)}") for i, (text, _) in enumerate(cases)])).collect()}
+    assert [found[i] for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 16))
