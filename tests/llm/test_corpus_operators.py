@@ -227,6 +227,12 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(found[i]["component_id"] == found[int(np.flatnonzero(linked[i])[0])]["component_id"] for i in range(601))
 
 
+def test_embeddings_of_each_length_are_linked(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 0), (2, [1.0, 2.0, 3.0], 0), (3, [1.0, 2.0, 3.01], 0), (4, [3.0, -1.0], 0), (5, [3.0, -1.0], 0), (6, [3.01, -1.0], 0), (7, [3.0, -1.0], 1), (8, [5.0], 0)]
+    found = embedding_links(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in found] == [(2, 1), (2, 1), (2, 1), (2, 4), (2, 4), (2, 4), (0, 7), (0, 8)]
+
+
 def test_quality_tells_repetition_from_prose(spark):
     docs = table(spark, [*ODD, *((i, prose(i, 80)) for i in range(200)), *((i, "BUY!! " * 60) for i in range(200, 240))])
     found = {r["doc_id"]: r["predicted"] for r in score_quality(docs).collect()}

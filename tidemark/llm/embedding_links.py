@@ -85,24 +85,32 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return flat / np.sqrt((flat ** 2).sum(1, keepdims=True))
 
 
-def _deal(quantiser: Quantiser, reach: float):
+def _one_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batch's rows by the length of their vectors."""
+    lengths = batch.column("length").to_numpy()
+    for length in np.unique(lengths).tolist():
+        yield length, batch.filter(pa.array(lengths == length))
+
+
+def _deal(quantisers: dict[int, Quantiser], reach: float):
     """Each vector once at home in its list, and as a visitor in all lists that can hold partners."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            units = unit_vectors(batch.column("vector"))
+        for length, batch in (part for b in batches for i in range(0, b.num_rows, 1000) for part in _one_length(b.slice(i, 1000))):
+            quantiser, units = quantisers[length], unit_vectors(batch.column("vector"))
             home = nearest(units, quantiser.coarse)
             who, where = np.nonzero(quantiser.visits(units, home, reach))
             who, where = np.append(np.arange(len(units)), who), np.append(home, where)
             visitor = np.arange(len(who)) >= len(units)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(who)) for c in ("id", "label", "copies", "vector")), pa.array(where, pa.int32()), pa.array(visitor)],
-                                             ["id", "label", "copies", "vector", "list", "visitor"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(who)) for c in ("id", "label", "length", "copies", "vector")), pa.array(where, pa.int32()), pa.array(visitor)],
+                                             ["id", "label", "length", "copies", "vector", "list", "visitor"])
     return deal
 
 
-def _compare(quantiser: Quantiser, cosine: float, reach: float):
+def _compare(quantisers: dict[int, Quantiser], cosine: float, reach: float):
     def compare(table: pa.Table) -> pa.Table:
         """Links between the visitors and the members of one block of a list."""
         table = table.combine_chunks()
+        quantiser = quantisers[table.column("length")[0].as_py()]
         units, visitor = unit_vectors(table.column("vector").chunk(0)), table.column("visitor").to_numpy(zero_copy_only=False)
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         members, guests = np.flatnonzero(~visitor), np.flatnonzero(visitor)
@@ -136,40 +144,41 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Vectors with equal labels and a cosine of ``cosine`` or more are linked. ``n_links`` counts the vectors linked
     directly, ``component_id`` is the smallest id reachable over links (its own without any), ``kept`` marks the rows
-    with that id. Null labels, null or zero vectors, null or non-finite components and vectors of another length than
-    most link with nothing. Equal vectors are compared once. Centres are fitted on at most ``SAMPLE_ROWS`` vectors;
-    every vector is in a list, and no partner is missed whatever the fit.
+    with that id. Null labels, null or zero vectors and null or non-finite components link with nothing, and vectors
+    only with others of their length. Equal vectors are compared once. Centres are fitted for each length, on at most
+    ``SAMPLE_ROWS`` vectors; every vector is in a list, and no partner is missed whatever the fit.
     """
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-6
     usable = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector")).where(
         "id is not null and label is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)")
     keyed = usable.withColumns({"length": F.size("vector"), "h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")})
-    usual = keyed.groupBy("length").count().orderBy(F.desc("count"), "length").first()
+    lengths = keyed.groupBy("length").count().orderBy("length").collect()  # one row for each model that made vectors
     none = "id bigint, links bigint, root bigint"
-    if usual is None:
+    if not lengths:
         found = vectors.sparkSession.createDataFrame([], "id bigint, component bigint, n_links bigint")
     else:
-        keyed = keyed.where(F.col("length") == usual["length"])
-        classes = materialize(keyed.groupBy("label", "h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector")))
-        most = max(1, min(SAMPLE_ROWS, SAMPLE_VALUES // usual["length"]))
-        sample = classes.select("id", "vector").orderBy(F.xxhash64("id")).limit(most).toArrow()
-        lists = int(np.clip(usual["count"] // LIST_ROWS, 1, min(MOST_LISTS, sample.num_rows)))
-        quantiser = Quantiser.fit(unit_vectors(sample.column("vector").combine_chunks()), lists)
-        dealt = materialize(classes.select("id", "label", "copies", "vector").mapInArrow(
-            _deal(quantiser, reach), "id bigint, label string, copies bigint, vector array<double>, list int, visitor boolean"))
-        sizes = dealt.groupBy("label", "list").agg(*(F.greatest(F.ceil(F.sum(F.when(F.col("visitor") == side, 1).otherwise(0)) / BLOCK_ROWS), F.lit(1)).cast("int").alias(name)
+        classes = materialize(keyed.groupBy("label", "length", "h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector")))
+        quantisers = {}
+        for length, count in lengths:
+            most = max(1, min(SAMPLE_ROWS, SAMPLE_VALUES // length))
+            sample = classes.where(F.col("length") == length).select("id", "vector").orderBy(F.xxhash64("id")).limit(most).toArrow()
+            lists = int(np.clip(count // LIST_ROWS, 1, min(MOST_LISTS, sample.num_rows)))
+            quantisers[length] = Quantiser.fit(unit_vectors(sample.column("vector").combine_chunks()), lists)
+        dealt = materialize(classes.select("id", "label", "length", "copies", "vector").mapInArrow(
+            _deal(quantisers, reach), "id bigint, label string, length int, copies bigint, vector array<double>, list int, visitor boolean"))
+        sizes = dealt.groupBy("label", "length", "list").agg(*(F.greatest(F.ceil(F.sum(F.when(F.col("visitor") == side, 1).otherwise(0)) / BLOCK_ROWS), F.lit(1)).cast("int").alias(name)
                                                      for name, side in (("member_blocks", False), ("visitor_blocks", True))))
         own = F.pmod(F.xxhash64("id"), F.when(F.col("visitor"), F.col("visitor_blocks")).otherwise(F.col("member_blocks"))).cast("int")
         others = F.sequence(F.lit(0), F.when(F.col("visitor"), F.col("member_blocks")).otherwise(F.col("visitor_blocks")) - 1)
-        blocks = dealt.join(sizes, ["label", "list"]).withColumn("own", own).withColumn("other", F.explode(others)).select(
-            "id", "label", "copies", "vector", "list", "visitor", F.when(F.col("visitor"), F.col("other")).otherwise(F.col("own")).alias("m"),
+        blocks = dealt.join(sizes, ["label", "length", "list"]).withColumn("own", own).withColumn("other", F.explode(others)).select(
+            "id", "label", "length", "copies", "vector", "list", "visitor", F.when(F.col("visitor"), F.col("other")).otherwise(F.col("own")).alias("m"),
             F.when(F.col("visitor"), F.col("own")).otherwise(F.col("other")).alias("v"))
-        links = materialize(blocks.groupBy("label", "list", "m", "v").applyInArrow(_compare(quantiser, cosine, reach), none))
+        links = materialize(blocks.groupBy("label", "length", "list", "m", "v").applyInArrow(_compare(quantisers, cosine, reach), none))
         counts = links.groupBy("id").agg(F.sum("links").alias("links"))
         components = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-        classes = classes.select("label", "h1", "h2", "copies", F.col("id").alias("first")).join(counts, F.col("first") == counts["id"], "left").drop("id")
+        classes = classes.select("label", "length", "h1", "h2", "copies", F.col("id").alias("first")).join(counts, F.col("first") == counts["id"], "left").drop("id")
         classes = classes.join(components, F.col("first") == components["id"], "left").drop("id")
-        found = keyed.select("id", "label", "h1", "h2").join(classes, ["label", "h1", "h2"]).select(
+        found = keyed.select("id", "label", "length", "h1", "h2").join(classes, ["label", "length", "h1", "h2"]).select(
             "id", F.coalesce("component", "first").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     own_rows = vectors.select(F.col(id_col), F.col(id_col).cast("bigint").alias("id"))
     return own_rows.join(found, "id", "left").select(
