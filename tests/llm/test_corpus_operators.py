@@ -192,6 +192,15 @@ def test_personal_data_equals_plain_patterns(spark):
     assert [r["text"] for r in masked.orderBy("doc_id").collect()] == ["mail [EMAIL] or [PHONE] now", None]
 
 
+def test_personal_data_in_other_forms(spark):
+    # Addresses and numbers are made up for this test.
+    texts = ["ask (212) 555-0134 now", "tel. 030 1234567", "write to jo.doe at example dot com today", "jo [at] example.org", "on 2024-01-05 we met at noon, 1234567 times", "call +1 (212) 555-0134"]
+    docs = table(spark, list(enumerate(texts)))
+    assert [r["text"] for r in mask_personal_data(docs).orderBy("doc_id").collect()] == ["ask [PHONE] now", "tel. [PHONE]", "write to [EMAIL] today", "[EMAIL]", texts[4], "call [PHONE]"]
+    found = [(r["n_phone"], r["spans"]) for r in find_personal_data(docs).orderBy("doc_id").collect()]
+    assert found == [(0, "phone:4:18"), (0, "phone:5:16"), (0, "email:9:34"), (0, "email:0:19"), (0, ""), (1, "phone:5:22")]
+
+
 def test_license_notices_with_their_places(spark):
     docs = table(spark, [*ODD, (1, "one two. Released under the MIT License."), (2, "Licensed under the Apache License, Version 2.0"), (3, "a licence to chill under the sun")])
     found = {r["doc_id"]: r for r in find_licenses(docs).collect()}
