@@ -6,7 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
 from tidemark.llm import source_divergence as S
 
@@ -62,22 +63,29 @@ def test_equals_the_plain_sums(spark):
     assert sorted(map(tuple, few.collect())) == expected(rows, 1, 3)
 
 
-def test_counts_given_out_in_parts_are_the_same(spark, monkeypatch):
-    monkeypatch.setattr(S, "HELD_ROWS", 10)
-    counts, whole = S._TermCounts(), Counter()
-    import pyarrow as pa
-
+def test_small_batches_and_parts_give_the_same(spark, monkeypatch):
+    rows = made_up_rows()
+    monkeypatch.setattr(S, "PAIR_ROWS", 5)
+    counts = S._TermCounts({("en", "s"): 0, ("en", "t"): 1}, np.zeros(2, np.int64))
+    parts = []
     for text in ("a b a", "b c", "A é"):
         counts.add(pa.RecordBatch.from_pylist([{"text": text, "lang": "en", "sources": [{"source": "s", "copies": 2}, {"source": "t", "copies": 1}]}]))
-        for r in counts.take().to_pylist():
-            whole[r["source"], r["term"]] += r["n"]
-    assert whole == {("s", "a"): 6, ("t", "a"): 3, ("s", "b"): 4, ("t", "b"): 2, ("s", "c"): 2, ("t", "c"): 1, ("s", "é"): 2, ("t", "é"): 1}
-
-
-def test_shares_are_exact_for_very_large_counts(spark):
-    n, total, terms = 7_000_000_000_000, 90_000_000_000_001, 12_345
-    row = spark.range(1).select(S.share(F.lit(n), F.lit(total), F.lit(terms)).alias("p")).first()
-    assert row.p == 1 + 10**9 * (n + 1) // (total + terms)
+        parts.append(counts.take())
+    merged = pa.Table.from_batches(parts).sort_by("term").to_batches(max_chunksize=1)
+    found = {}
+    for row in (r for batch in S._merge_terms(3)(iter(merged)) for r in batch.to_pylist()):
+        found[row["term"].decode()] = row["docs"], np.frombuffer(row["uses"], S.USE).tolist()
+    assert found == {"a": (6, [(0, 6), (1, 3)]), "b": (6, [(0, 4), (1, 2)]), "c": (3, [(0, 2), (1, 1)]), "é": (3, [(0, 2), (1, 1)])}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted(map(tuple, S.source_divergence(table(spark, rows)).collect())) == expected(rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_shares_are_exact_for_very_large_counts():
+    n, size = np.array([7_000_000_000_000, 0, 89_999_999_999_999]), np.array([90_000_000_012_346] * 3)
+    assert S.share(n, size).tolist() == [1 + 10**9 * (int(x) + 1) // int(d) for x, d in zip(n, size)]
 
 
 def test_empty_table(spark):
