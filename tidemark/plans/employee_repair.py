@@ -18,7 +18,7 @@ def repair_target(wh: Warehouse, s: LoadSettings, order_by: list[str]) -> DataFr
     """Replace a target table by its repaired history in one commit and return it."""
     history = add_history_columns(wh.read(s.target_db, s.table_name), s.valid_from_col, s.valid_to_col, s.is_current_col, s.end_of_time)
     repaired = repair_history(history, s.business_keys, order_by, s.valid_from_col, s.valid_to_col, s.is_current_col, s.end_of_time)
-    wh.publish(s.target_db, s.table_name, repaired, sort_by=[s.is_current_col])
+    wh.publish(s.target_db, s.table_name, repaired, flag=s.is_current_col)
     return wh.read(s.target_db, s.table_name)
 
 

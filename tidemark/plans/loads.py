@@ -4,10 +4,11 @@ A full load (target absent) checks the raw batch, writes a de-duplicated CSV
 copy, infers the table spec, creates staging and target, and merges. An
 incremental load replaces staging with the batch and merges it, without
 inference. In both, records with a NULL business key are quarantined, the
-batch is read back from staging (cutting lineage), the merge broadcasts the
-reduced batch only after its row count is checked, and the new target is
-published in one commit. A failure before the commit leaves the target as it
-was; replaying the same batch changes nothing.
+batch is read back from staging (cutting lineage), only current versions meet
+it, and the new target is published in one commit, which leaves versions
+closed earlier where they are. A failure before the commit leaves the target
+as it was, or absent if this is its first load, and the load can be run again;
+replaying the same batch changes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tidemark.operators.clean import clean_strings
 from tidemark.operators import keys as K
 from tidemark.operators import profile as PR
 from tidemark.operators import quality as Q
-from tidemark.operators.history import latest_per_key, scd2_upsert
+from tidemark.operators.history import add_history_columns, latest_per_key, scd2_upsert
 from tidemark.plans.tables import Warehouse, move_file
 from tidemark.settings import LoadSettings
 
@@ -89,11 +90,18 @@ def ddl_statements(s: LoadSettings, spec: list[tuple[str, str]], key_cols: list[
     ]
 
 
-def provision(wh: Warehouse, s: LoadSettings, spec: list[tuple[str, str]], key_cols: list[str]) -> DataFrame:
-    """Create namespaces, staging and target (if absent), save spec and DDL text; return the target's columns."""
-    props = {"primary_key": ",".join(key_cols)} if key_cols else {}
-    wh.create_table(s.staging_db, s.table_name, spec, props)
-    wh.create_table(s.target_db, s.table_name, spec + history_columns(s), props)
+def key_properties(key_cols: list[str]) -> dict[str, str]:
+    return {"primary_key": ",".join(key_cols)} if key_cols else {}
+
+
+def provision(wh: Warehouse, s: LoadSettings, spec: list[tuple[str, str]], key_cols: list[str], with_target: bool = True) -> DataFrame:
+    """Create namespaces, staging and target (if absent), save spec and DDL text; return the target's columns.
+
+    A first load creates its target with its first rows instead (``with_target`` False).
+    """
+    wh.create_table(s.staging_db, s.table_name, spec, key_properties(key_cols))
+    if with_target:
+        wh.create_table(s.target_db, s.table_name, spec + history_columns(s), key_properties(key_cols))
     rows = [(i + 1, c, t, True, c in key_cols) for i, (c, t) in enumerate(spec)]
     rows += [(len(spec) + j + 1, c, t, False, False) for j, (c, t) in enumerate(history_columns(s))]
     spark = wh.spark
@@ -101,20 +109,12 @@ def provision(wh: Warehouse, s: LoadSettings, spec: list[tuple[str, str]], key_c
                                           "is_key boolean")
     ddl = "\n".join(s_ + ";" for s_ in ddl_statements(s, spec, key_cols))
     saved = columns.withColumn("table_name", F.lit(s.table_name)).withColumn("ddl", F.lit(ddl))
-    if not wh.exists(s.target_db, f"{s.table_name}__spec"):
-        wh.publish(s.target_db, f"{s.table_name}__spec", saved)
+    wh.publish(s.staging_db, f"{s.table_name}__spec", saved)
     return columns
 
 
-def _counts(df: DataFrame | None, is_current: str) -> tuple[int, int]:
-    if df is None:
-        return 0, 0
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col(is_current)).alias("closed")).first()
-    return int(r["n"]), int(r["closed"] or 0)
-
-
 def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_break: list[str] | None,
-           drop_after_ranking: list[str] | None = None) -> tuple[int, int, list[str], list[str], int]:
+           drop_after_ranking: list[str] | None = None, properties: dict[str, str] | None = None) -> tuple[int, int, list[str], list[str], int]:
     """Stage the batch, merge it into the target and publish; returns closed and opened counts.
 
     The merge reads the batch back from the written staging table (or, when
@@ -128,9 +128,10 @@ def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_b
         batch_path = wh.zone(f"batch/{s.table_name}")
         batch.where(has_key).write.parquet(batch_path)
         keyed = wh.spark.read.parquet(batch_path)
-        wh.publish(s.staging_db, s.table_name, keyed.drop(*drop_after_ranking))
+        staged, _ = wh.publish(s.staging_db, s.table_name, keyed.drop(*drop_after_ranking))
     else:
-        keyed = wh.spark.read.parquet(wh.publish(s.staging_db, s.table_name, batch.where(has_key)))
+        staged, _ = wh.publish(s.staging_db, s.table_name, batch.where(has_key))
+        keyed = wh.read(s.staging_db, s.table_name)
     data_cols = [c for c in batch.columns if c not in drop_after_ranking]
     tracked = s.tracked_columns(data_cols)
     order = list(s.order_by) + drop_after_ranking
@@ -138,27 +139,22 @@ def _merge(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str, tie_b
     latest_path = wh.zone(f"latest/{s.table_name}")
     latest.write.parquet(latest_path)
     latest = wh.spark.read.parquet(latest_path)
-    target = wh.read(s.target_db, s.table_name)
-    before_n, before_closed = wh.counts.get((s.target_db, s.table_name)) or _counts(target, s.is_current_col)
-    merged, report = scd2_upsert(target, latest, keys, s.order_by, load_ts, tracked=tracked,
+    before = wh.last_commit(s.target_db, s.table_name)
+    merged, report = scd2_upsert(wh.read(s.target_db, s.table_name, only_current=True), latest, keys, s.order_by, load_ts, tracked=tracked,
                                  end_of_time=s.end_of_time, valid_from=s.valid_from_col, valid_to=s.valid_to_col,
                                  is_current=s.is_current_col, latest_ready=True)
-    wh.publish(s.target_db, s.table_name, merged.select(*data_cols, *s.history_cols), sort_by=[s.is_current_col])
-    after_n, after_closed = _counts(wh.read(s.target_db, s.table_name), s.is_current_col)
-    wh.counts[(s.target_db, s.table_name)] = (after_n, after_closed)
-    staged = wh.read(s.staging_db, s.table_name).count()
-    return after_closed - before_closed, after_n - before_n, report.business_keys, report.tracked, staged
+    current, closed = wh.publish(s.target_db, s.table_name, merged.select(*data_cols, *s.history_cols), flag=s.is_current_col,
+                                 keep_closed=True, properties=properties)
+    opened = current + closed - (before.rows if before else 0)
+    return closed, opened, report.business_keys, report.tracked, staged
 
 
 def adopt_target(wh: Warehouse, s: LoadSettings, history: DataFrame) -> bool:
-    """Register an existing history table as the target (when absent), as it is stored.
-
-    Rows written before the history columns existed are opened by the next merge.
-    """
+    """Take an existing history table over as the target (when absent); rows older than its history columns are opened."""
     if wh.exists(s.target_db, s.table_name):
         return False
-    wh.create_namespace(s.target_db)
-    wh.publish(s.target_db, s.table_name, history)
+    opened = add_history_columns(history, s.valid_from_col, s.valid_to_col, s.is_current_col, s.end_of_time)
+    wh.publish(s.target_db, s.table_name, opened, flag=s.is_current_col)
     return True
 
 
@@ -225,7 +221,7 @@ def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
               manifest: DataFrame | None = None, archive: list[tuple[str, str]] | None = None) -> LoadResult:
     """First load of a table: check, de-duplicate, infer, create, stage, merge, publish, then archive."""
     check_batch(batch, s)
-    if wh.exists(s.target_db, s.table_name):
+    if wh.filled(s.target_db, s.table_name):
         raise ValueError(f"{s.target_db}.{s.table_name} exists; use an incremental load")
     data_cols = [c for c in batch.columns if c not in (drop_after_ranking or [])]
     raw = batch.select(*data_cols)
@@ -236,12 +232,8 @@ def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
     side = write_side_outputs(wh, s, frames)
     spec = spec or typed_spec(cleaned.select(*data_cols))
     key_cols = key_cols if key_cols is not None else s.business_keys
-    provision(wh, s, spec, key_cols)
-    try:
-        closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
-    except Exception:
-        wh.discard_created(s.target_db, s.table_name)  # a failed first load leaves no target
-        raise
+    provision(wh, s, spec, key_cols, with_target=False)
+    closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking, key_properties(key_cols))
     rows = staged + wh.spark.read.parquet(side["quarantine"]).count()
     archive_files(wh.spark, archive or [])
     return LoadResult(s.table_name, "full_load", rows, closed, opened, bk, tracked, side)

@@ -1,21 +1,34 @@
-"""Staging and target tables on plain Parquet, published by switching a catalog location.
-
-Without a transactional table format, a table version is a new folder:
-``<root>/<db>/<table>/v=<n>-<id>``. A load writes the complete new version
-there, and only after the write has committed does ``ALTER TABLE ... SET
-LOCATION`` point the catalog at it: that statement is the single commit. A
-failed or retried write leaves the published version untouched; readers never
-see a half-written table. Versions are named in increasing order, so a new
-session finds the newest complete one (with ``_SUCCESS``) after a restart.
+"""Staging and target tables on plain Parquet, published by one small commit record each.
+
+Without a transactional table format, a table is its newest commit record:
+``<root>/<db>/<table>/_commits/<version>.json`` names the table's schema, its
+properties and the folders that hold its rows. A load writes its rows to a new
+folder first; renaming the finished record into place is the single commit.
+Whatever stops a load before that, the last record still describes the table,
+and nothing of the unfinished load is ever read. A new session reads the same
+records.
+
+History tables keep closed versions apart from current ones. A merge writes the
+versions that it closes beside those closed earlier, and the current ones anew;
+closed versions are never written again.
+
+The catalog has a view for each table, replaced after each commit, so that SQL
+users see the published version. The records decide, not the catalog.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.sources.paths import literal_path
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -49,15 +62,52 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; an existing one is an error."""
+    fs, target = _hadoop_fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.getParent()}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One published version of a table. ``closed`` and ``folders`` are names below the table's folder; ``flag`` is the
+    column that tells closed rows from current ones, for tables that keep them apart."""
+
+    version: int = 0
+    schema: str = ""
+    folders: tuple[str, ...] = ()
+    closed: tuple[str, ...] = ()
+    flag: str | None = None
+    rows: int = 0
+    properties: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.schema))
+
+
 class Warehouse:
     """Namespaces and versioned Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.counts: dict[tuple[str, str], tuple[int, int]] = {}
         self.names: dict[str, str] = {}
-        self.created: dict[tuple[str, str], str] = {}
 
     def namespace(self, db: str) -> str:
         """The catalog's name for ``db``: the same, or with a suffix of this warehouse if another owner has that name."""
@@ -79,113 +129,96 @@ class Warehouse:
     def create_namespace(self, db: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(db)}` LOCATION '{self.root}/{db}.db'")
 
-    def location(self, db: str, table: str) -> str | None:
-        if not self.spark.catalog.tableExists(f"{self.namespace(db)}.{table}"):
+    def last_commit(self, db: str, table: str) -> Commit | None:
+        """The published version, or None if the table doesn't exist."""
+        fs, folder = _hadoop_fs(self.spark, f"{self.table_root(db, table)}/_commits")
+        if not fs.exists(folder):
             return None
-        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(db, table)}").collect():
-            if r[0] == "Location":
-                return r[1]
-        return None
-
-    def _cataloged(self, db: str, table: str) -> bool:
-        """Whether the catalog has this table; one that lies outside this warehouse is refused, never changed."""
-        loc = self.location(db, table)
-        if loc is None:
-            return False
-        if not loc.replace("file:", "").startswith(self.root.replace("file:", "") + "/"):
-            raise ValueError(f"{self.qualified(db, table)} lies at {loc}, outside {self.root}")
-        return True
-
-    def discard_created(self, db: str, table: str) -> None:
-        """Take back a table that this object has created and never filled."""
-        path = self.created.pop((db, table), None)
-        if path is not None and (self.location(db, table) or "").endswith(path.rsplit("/", 1)[-1]):
-            self.spark.sql(f"DROP TABLE {self.qualified(db, table)}")
-            fs, p = _hadoop_fs(self.spark, path)
-            fs.delete(p, True)
+        names = [str(f.getPath().getName()) for f in fs.listStatus(folder)]
+        newest = max((n for n in names if n.endswith(".json") and not n.startswith(".")), default=None)
+        if newest is None:
+            return None
+        record = json.loads(read_text(self.spark, f"{self.table_root(db, table)}/_commits/{newest}"))
+        return Commit(**{k: tuple(v) if isinstance(v, list) else v for k, v in record.items()})
 
     def exists(self, db: str, table: str) -> bool:
-        if self._cataloged(db, table):
-            return True
-        return self._latest_version(db, table) is not None
+        return self.last_commit(db, table) is not None
+
+    def filled(self, db: str, table: str) -> bool:
+        """Whether anything was ever loaded into the table."""
+        commit = self.last_commit(db, table)
+        return commit is not None and bool(commit.folders or commit.closed)
 
-    def _versions(self, db: str, table: str) -> list[str]:
-        base = self.table_root(db, table)
-        return [d for d in list_dirs(self.spark, base)
-                if d.startswith("v=") and path_exists(self.spark, f"{base}/{d}/_SUCCESS")]
+    def _commit(self, db: str, table: str, commit: Commit) -> None:
+        write_text_once(self.spark, f"{self.table_root(db, table)}/_commits/{commit.version:012d}.json", json.dumps(commit.__dict__))
+        self._show(db, table, commit)
 
-    def _latest_version(self, db: str, table: str) -> str | None:
-        v = self._versions(db, table)
-        return v[-1] if v else None
+    def _show(self, db: str, table: str, commit: Commit) -> None:
+        """Let the catalog's view of the table show this version."""
+        self.create_namespace(db)
+        root, fields = self.table_root(db, table), commit.columns.fields
+
+        def rows(folders: list[str], flag: str | None) -> str:
+            columns = ", ".join(f"{flag} AS `{f.name}`" if flag and f.name == commit.flag else f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            return f"SELECT {columns} FROM parquet.`{literal_path(root)}/{{{','.join(folders)}}}`"
 
-    def _next_path(self, db: str, table: str) -> str:
-        base = self.table_root(db, table)
-        existing = [d for d in list_dirs(self.spark, base) if d.startswith("v=")]
-        n = 1 + max([int(d[2:].split("-")[0]) for d in existing] or [0])
-        return f"{base}/v={n:09d}-{uuid.uuid4().hex[:8]}"
+        parts = [rows([f"{c}/{commit.flag}=false" for c in commit.closed], "false")] if commit.closed else []
+        if commit.folders:
+            parts.append(rows([f"{c}/{commit.flag}=true" if commit.flag else c for c in commit.folders], "true" if commit.flag else None))
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(db, table)} AS {' UNION ALL '.join(parts) or f'SELECT {nothing} WHERE false'}")
 
     def create_table(self, db: str, table: str, columns: list[tuple[str, str]],
                      properties: dict[str, str] | None = None) -> bool:
-        """Create the table (empty, version 1) when absent; an existing table is left as it is."""
-        self.create_namespace(db)
-        if self.exists(db, table):
-            self._register(db, table)
+        """Create the table without rows when absent; an existing table is left as it is."""
+        found = self.last_commit(db, table)
+        if found is not None:
+            self._show(db, table, found)
             return False
-        schema = ", ".join(f"`{c}` {t}" for c, t in columns)
-        path = self._next_path(db, table)
-        # An empty version is a folder with a success marker; no Spark job is needed.
-        fs, p = _hadoop_fs(self.spark, path)
-        fs.mkdirs(p)
-        fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"), False).close()
-        props = ""
-        if properties:
-            props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(db, table)} ({schema}) USING parquet "
-                       f"LOCATION '{path}'{props}")
-        self.created[db, table] = path
+        schema = T.StructType([T.StructField(c, T._parse_datatype_string(t)) for c, t in columns])
+        self._commit(db, table, Commit(1, schema.json(), properties=dict(properties or {})))
         return True
 
-    def _register(self, db: str, table: str) -> None:
-        """Point a catalog that lost the table (a new session) at its newest complete version."""
-        if self._cataloged(db, table):
-            return
-        latest = self._latest_version(db, table)
-        if latest is None:
-            return
-        path = f"{self.table_root(db, table)}/{latest}"
-        self.create_namespace(db)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(db, table)} USING parquet LOCATION '{path}'")
-
-    def read(self, db: str, table: str) -> DataFrame | None:
-        self._register(db, table)
-        if not self._cataloged(db, table):
+    def read(self, db: str, table: str, only_current: bool = False) -> DataFrame | None:
+        """The published rows (of a history table, those closed and those current), or None without such a table."""
+        commit = self.last_commit(db, table)
+        if commit is None:
             return None
-        self.spark.catalog.refreshTable(f"{self.namespace(db)}.{table}")
-        return self.spark.table(f"{self.namespace(db)}.{table}")
-
-    def publish(self, db: str, table: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
-        """Write ``df`` as the table's next version, then switch the catalog to it (the commit).
-
-        ``sort_by`` clusters rows inside files (for example by the current flag)
-        so Parquet statistics let later scans skip row groups.
+        root = self.table_root(db, table)
+        current = [f"{c}/{commit.flag}=true" if commit.flag else c for c in commit.folders]
+        folders = current if only_current else [f"{c}/{commit.flag}=false" for c in commit.closed] + current
+        if not folders:
+            return self.spark.createDataFrame([], commit.columns)
+        # The flag's value stands in the folder names, so a filter on it skips folders.
+        rows = self.spark.read.schema(commit.columns).option("basePath", root).parquet(*[literal_path(f"{root}/{c}") for c in folders])
+        return rows.select(*commit.columns.names)
+
+    def publish(self, db: str, table: str, df: DataFrame, flag: str | None = None, keep_closed: bool = False,
+                properties: dict[str, str] | None = None) -> tuple[int, int]:
+        """Write ``df`` and make it the table's next version; returns how many rows it has that are not closed, and closed.
+
+        With ``flag`` (a boolean column) rows where it is false are kept apart as closed; ``keep_closed`` leaves those of
+        the version before in the table, so that ``df`` needs only newly closed ones.
         """
-        path = self._next_path(db, table)
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(path)
-        self.create_namespace(db)
-        if self._cataloged(db, table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(db, table)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{self.namespace(db)}.{table}")
-        else:
-            self.spark.sql(f"CREATE TABLE {self.qualified(db, table)} USING parquet LOCATION '{path}'")
-        return path
+        before = self.last_commit(db, table) or Commit()
+        name = f"v={before.version + 1:012d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_root(db, table)}/{name}"
+        (df.write.partitionBy(flag) if flag else df.write).mode("errorifexists").parquet(path)
+
+        def count(folder: str) -> int | None:
+            """Rows of a folder, from the files' footers; None without such a folder."""
+            return self.spark.read.parquet(literal_path(folder)).count() if path_exists(self.spark, folder) else None
+
+        current, closed = (count(f"{path}/{flag}=true"), count(f"{path}/{flag}=false")) if flag else (self.spark.read.schema(df.schema).parquet(literal_path(path)).count(), None)
+        self._commit(db, table, replace(
+            before, version=before.version + 1, schema=T.StructType([T.StructField(f.name, f.dataType) for f in df.schema.fields]).json(), flag=flag,
+            folders=() if current is None else (name,), rows=current or 0, properties={**before.properties, **(properties or {})},
+            closed=(before.closed if keep_closed else ()) + (() if closed is None else (name,))))
+        return current or 0, closed or 0
 
     def table_property(self, db: str, table: str, key: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(db, table)}").collect()
-        for r in rows:
-            if r[0] == key:
-                return r[1]
-        return None
+        commit = self.last_commit(db, table)
+        return commit.properties.get(key) if commit else None
 
     def zone(self, name: str) -> str:
         """A folder for one run's side outputs (reports, cleaned copies, quarantine)."""

@@ -7,12 +7,12 @@ CSV by normalized header name. Each row keeps the path it came from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.names import normalize_names
 from tidemark.operators.joins import lookup_join
+from tidemark.sources.paths import literal_path
 
 EMPLOYEE_SCHEMA = "employee_id bigint, name string, department string, salary bigint, eff_date date"
 EMPLOYEE_COLUMNS = ["employee_id", "name", "department", "salary", "eff_date"]
@@ -32,12 +32,12 @@ def relative_path(file_path: Column, zone_root: str) -> Column:
 
 def read_json_lines(spark: SparkSession, paths: list[str], schema: str = EMPLOYEE_SCHEMA) -> DataFrame:
     """Newline-delimited JSON read with a fixed schema (fields bound by key); adds ``file_path``."""
-    return spark.read.schema(schema).json(paths).withColumn("file_path", F.col("_metadata.file_path"))
+    return spark.read.schema(schema).json([literal_path(p) for p in paths]).withColumn("file_path", F.col("_metadata.file_path"))
 
 
 def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Parquet files read with the schema stored in them; adds ``file_path``."""
-    return spark.read.parquet(*paths).withColumn("file_path", F.col("_metadata.file_path"))
+    return spark.read.parquet(*[literal_path(p) for p in paths]).withColumn("file_path", F.col("_metadata.file_path"))
 
 
 def with_file_ids(rows: DataFrame, manifest: DataFrame, zone_root: str) -> DataFrame:
@@ -49,40 +49,14 @@ def with_file_ids(rows: DataFrame, manifest: DataFrame, zone_root: str) -> DataF
 def employee_file(spark: SparkSession, path: str, file_format: str, schema: str = EMPLOYEE_SCHEMA) -> DataFrame:
     """One employee file as the table's columns, whichever supported format it has."""
     if file_format == "json":
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).json(literal_path(path))
     if file_format == "parquet":
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(literal_path(path))
         typed = spark.createDataFrame([], schema).schema
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields])
     raise ValueError(f"unsupported format {file_format!r} for {path}")
 
 
-def csv_file_records(spark: SparkSession, path: str, file_id: int) -> DataFrame:
-    """One CSV file as parsed records: file_id, line_no (record number from 1), raw, fields, width_ok.
-
-    Spark's CSV reader handles quotes, doubled quotes and line breaks inside
-    quotes (``multiLine``: a file is read by one task, as CSV with quoted line
-    breaks cannot be split). The header fixes the width; records with another
-    field count are flagged (``width_ok`` false) rather than dropped.
-    """
-    probe = spark.read.option("multiLine", True).option("header", False).csv(path)
-    width = len(probe.columns)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
-                          + [T.StructField("_bad", T.StringType())])
-    df = (spark.read.option("multiLine", True).option("header", False).option("escape", '"')
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_bad").schema(schema).csv(path))
-    rows = df.withColumn("__id", F.monotonically_increasing_id())
-    # One file is one partition here, so ordering by the id keeps file order.
-    ordered = rows.select(F.row_number().over(Window.orderBy("__id")).cast("int").alias("line_no"), "*")
-    # A CRLF line break leaves its carriage return on the record's last field; it belongs to the break.
-    last = width - 1
-    fields = F.array(*[F.coalesce(F.regexp_replace(F.col(f"_c{i}"), r"\r\z", "") if i == last else F.col(f"_c{i}"),
-                                  F.lit("")) for i in range(width)])
-    return ordered.select(F.lit(file_id).cast("bigint").alias("file_id"), "line_no",
-                          F.lit(None).cast("binary").alias("raw"), fields.alias("fields"),
-                          F.col("_bad").isNull().alias("width_ok"))
-
-
 def file_schema(spark: SparkSession, path: str, file_format: str) -> list[tuple[str, str]]:
     """Column names and the types a reader sees over the whole file.
 
@@ -90,11 +64,11 @@ def file_schema(spark: SparkSession, path: str, file_format: str) -> list[tuple[
     that is always NULL is string). CSV: normalized header names, all string.
     """
     if file_format == "parquet":
-        schema = spark.read.parquet(path).schema
+        schema = spark.read.parquet(literal_path(path)).schema
     elif file_format == "json":
-        schema = spark.read.option("samplingRatio", 1.0).json(path).schema
+        schema = spark.read.option("samplingRatio", 1.0).json(literal_path(path)).schema
     elif file_format == "csv":
-        header = spark.read.option("multiLine", True).option("header", False).option("escape", '"').csv(path).first()
+        header = spark.read.option("multiLine", True).option("header", False).option("escape", '"').csv(literal_path(path)).first()
         names = normalize_names([h or "" for h in header]) if header is not None else []
         return [(n, "string") for n in names]
     else:
