@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import normalize_names
 from tidemark.operators.joins import lookup_join
 from tidemark.sources.paths import literal_path
 
@@ -57,25 +56,6 @@ def employee_file(spark: SparkSession, path: str, file_format: str, schema: str
     raise ValueError(f"unsupported format {file_format!r} for {path}")
 
 
-def file_schema(spark: SparkSession, path: str, file_format: str) -> list[tuple[str, str]]:
-    """Column names and the types a reader sees over the whole file.
-
-    Parquet: stored types. JSON: types inferred from every record (a column
-    that is always NULL is string). CSV: normalized header names, all string.
-    """
-    if file_format == "parquet":
-        schema = spark.read.parquet(literal_path(path)).schema
-    elif file_format == "json":
-        schema = spark.read.option("samplingRatio", 1.0).json(literal_path(path)).schema
-    elif file_format == "csv":
-        header = spark.read.option("multiLine", True).option("header", False).option("escape", '"').csv(literal_path(path)).first()
-        names = normalize_names([h or "" for h in header]) if header is not None else []
-        return [(n, "string") for n in names]
-    else:
-        raise ValueError(f"unsupported format {file_format!r}")
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name != "_corrupt_record"]
-
-
 def write_cleaned(df: DataFrame, folder: str) -> str:
     """Write ``df`` as CSV with a header: NULL as an empty field, quotes doubled, blanks kept."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", "")
