@@ -42,6 +42,7 @@ def add_history_columns(df: DataFrame, valid_from: str = "valid_from", valid_to:
 
     A row whose current flag is NULL is a legacy row: it becomes current with
     ``valid_to`` at the end of time and keeps a NULL ``valid_from`` (start unknown).
+    Where ``valid_to`` is missing, all current rows get the end of time.
     """
     cols = df.columns
     adds = {}
@@ -53,9 +54,9 @@ def add_history_columns(df: DataFrame, valid_from: str = "valid_from", valid_to:
         adds[is_current] = F.lit(None).cast("boolean")
     if adds:
         df = df.withColumns(adds)
-    legacy = F.col(is_current).isNull()
+    opened = F.col(is_current).isNull() | (F.col(is_current) & F.lit(valid_to in adds))
     return df.withColumns({
-        valid_to: F.when(legacy, ts_literal(end_of_time)).otherwise(F.col(valid_to)),
+        valid_to: F.when(opened, ts_literal(end_of_time)).otherwise(F.col(valid_to)),
         is_current: F.coalesce(F.col(is_current), F.lit(True)),
     })
 

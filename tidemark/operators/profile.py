@@ -211,14 +211,17 @@ def column_stats(df: DataFrame, columns: list[str] | None = None, group_cols: li
     return counts.join(stats, [*g, "column_name"], "left")
 
 
-def _every_column(df: DataFrame, columns: list[str] | None, counts: DataFrame) -> DataFrame:
-    """Keep one row per column even for an empty input (counts 0)."""
+def _column_list(df: DataFrame, columns: list[str] | None) -> DataFrame:
+    """One row per column: column_name, position, is_numeric."""
     columns = list(columns or df.columns)
     numeric = set(numeric_columns(df, columns))
-    skeleton = df.sparkSession.createDataFrame(
-        [(c, i + 1, c in numeric) for i, c in enumerate(columns)],
-        "column_name string, position int, is_numeric boolean")
-    joined = skeleton.join(counts.drop("position", "is_numeric"), ["column_name"], "left")
+    return df.sparkSession.createDataFrame([(c, i + 1, c in numeric) for i, c in enumerate(columns)],
+                                           "column_name string, position int, is_numeric boolean")
+
+
+def _every_column(df: DataFrame, columns: list[str] | None, counts: DataFrame) -> DataFrame:
+    """Keep one row per column even for an empty input (counts 0)."""
+    joined = _column_list(df, columns).join(counts.drop("position", "is_numeric"), ["column_name"], "left")
     return joined.select("column_name", "position", "is_numeric",
                          *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                            for c in ("row_count", "null_count", "distinct_count")])
@@ -258,7 +261,8 @@ def numeric_summary(df: DataFrame, group_cols: list[str] | tuple = ()) -> DataFr
     if not cols:
         return _empty_summary(df, g)
     vc = materialize(value_counts(df, cols, g))
-    counts = _column_counts(vc, g).select(*g, "column_name", "position")
+    counts = _column_counts(vc, g)
+    counts = (counts if g else _every_column(df, cols, counts)).select(*g, "column_name", "position")
     stats = _numeric_stats(vc, g, moment_stats(unpivot_values(df, cols, g), g))
     out = counts.join(stats, [*g, "column_name"], "left")
     return out.select(*g, "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
@@ -291,6 +295,8 @@ def approx_numeric_summary(df: DataFrame, group_cols: list[str] | tuple = (), ac
         F.percentile_approx("number", list(QUARTILES), accuracy).alias("__q"),
         F.max("number").alias("max"),
     )
+    if not g:
+        agg = _column_list(df, cols).join(agg.drop("position"), ["column_name"], "left").na.fill(0, ["count"])
     return agg.select(*g, "column_name", F.col("count").cast("bigint").alias("count"), "mean",
                       F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
                       F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75"),
@@ -301,10 +307,11 @@ def approx_distinct_counts(df: DataFrame, group_cols: list[str] | tuple = (), rs
     """HyperLogLog++ estimate of distinct non-NULL values per column (relative error about ``rsd``)."""
     g = list(group_cols)
     long = unpivot_values(df, [c for c in df.columns if c not in g], g)
-    return (long.groupBy(*g, "column_name", "position")
-            .agg(F.approx_count_distinct(F.coalesce(F.col("text"), F.col("number").cast("string")), rsd)
-                 .alias("approx_distinct"))
-            .select(*g, "column_name", F.col("position").cast("int").alias("position"),
+    counts = long.groupBy(*g, "column_name", "position").agg(
+        F.approx_count_distinct(F.coalesce(F.col("text"), F.col("number").cast("string")), rsd).alias("approx_distinct"))
+    if not g:
+        counts = _column_list(df, df.columns).join(counts.drop("position"), ["column_name"], "left").na.fill(0, ["approx_distinct"])
+    return (counts.select(*g, "column_name", F.col("position").cast("int").alias("position"),
                     F.col("approx_distinct").cast("bigint").alias("approx_distinct")))
 
 

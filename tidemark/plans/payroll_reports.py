@@ -98,12 +98,28 @@ def payroll_schema_drift_check(spark, data_dir):
     return P.schema_drift_check(payroll_records(spark, data_dir), P.spec_columns(P.PAYROLL_SPEC))
 
 
+def for_every_column(records: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` (file_id, position, column_name, ...) with a row for each header field, also in files without records."""
+    return P.normalized_header(records).select("file_id", "position", "column_name").join(found, ["file_id", "position", "column_name"], "left")
+
+
+def infer_temporal_types(records: DataFrame) -> DataFrame:
+    """Per payroll file and column: its non-NULL values, and 'date' or 'timestamp_ntz' where all of them fit."""
+    found = inference.infer_temporal_types(P.long_fields(records, "load"))
+    return for_every_column(records, found).na.fill(0, ["non_null"])
+
+
+def infer_numeric_types(records: DataFrame) -> DataFrame:
+    """Per payroll file and column: digits on both sides of the point, and the numeric type that fits all values."""
+    return for_every_column(records, inference.infer_numeric_types(P.long_fields(records, "load")))
+
+
 def payroll_infer_temporal_types(spark, data_dir):
-    return inference.infer_temporal_types(P.long_fields(payroll_records(spark, data_dir), "load"))
+    return infer_temporal_types(payroll_records(spark, data_dir))
 
 
 def payroll_infer_numeric_types(spark, data_dir):
-    return inference.infer_numeric_types(P.long_fields(payroll_records(spark, data_dir), "load"))
+    return infer_numeric_types(payroll_records(spark, data_dir))
 
 
 def payroll_infer_table_spec(spark, data_dir):

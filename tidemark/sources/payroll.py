@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import types as TY
 from tidemark.functions.names import normalize_names_expr
-from tidemark.functions.text import (MISSING_TOKENS, REPLACEMENT_CHAR, clean_text, csv_fields, decode_utf8,
+from tidemark.functions.text import (MISSING_TOKENS, clean_text, csv_fields, decode_utf8,
                                      null_missing_tokens, repair_utf8, strip_final_cr)
 from tidemark.operators.joins import lookup_join
 from tidemark.session import materialize
@@ -42,30 +42,21 @@ def repair_records(records: DataFrame) -> DataFrame:
     return records.select("file_id", "line_no", repair_utf8("raw").alias("text"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Split raw records into fields: file_id, line_no, raw, fields, width_ok.
+def parse_records(records: DataFrame, repaired: bool = True) -> DataFrame:
+    """Split raw records into fields: file_id, line_no, raw, fields.
 
-    Invalid bytes decode to U+FFFD here; each reader replaces them as it needs.
-    ``width_ok`` is NULL: the field count is compared with the header later.
-    Input that already has ``fields`` (records read by Spark's CSV reader) is
-    passed through.
+    The loader's view has '?' for each invalid byte (``repaired``), the profiling reader's U+FFFD for each broken
+    character. Input that already has ``fields`` is passed through.
     """
     if "fields" in records.columns:
         return records
-    return records.select("file_id", "line_no", "raw", csv_fields(strip_final_cr(decode_utf8("raw"))).alias("fields"),
-                          F.lit(None).cast("boolean").alias("width_ok"))
-
-
-def _replaced(fields: Column, replacement: str | None) -> Column:
-    if replacement is None:
-        return fields
-    return F.transform(fields, lambda x: F.replace(x, F.lit(REPLACEMENT_CHAR), F.lit(replacement)))
+    text = repair_utf8("raw") if repaired else decode_utf8("raw")
+    return records.select("file_id", "line_no", "raw", csv_fields(strip_final_cr(text)).alias("fields"))
 
 
 def headers(records: DataFrame) -> DataFrame:
     """Per file: the header fields as written and their normalized names."""
-    head = parse_records(records).where(F.col("line_no") == 1).select(
-        "file_id", _replaced(F.col("fields"), "?").alias("header"))
+    head = parse_records(records.where(F.col("line_no") == 1)).select("file_id", F.col("fields").alias("header"))
     return head.select("file_id", "header", normalize_names_expr(F.col("header")).alias("names"))
 
 
@@ -81,25 +72,21 @@ def file_count(records: DataFrame) -> int:
     return records.where(F.col("line_no") == 1).count()
 
 
-def bound_records(records: DataFrame, replacement: str | None = "?", files: int | None = None) -> DataFrame:
+def bound_records(records: DataFrame, repaired: bool = True, files: int | None = None) -> DataFrame:
     """Data records (line_no > 1) joined to their file's header.
 
     Columns: file_id, line_no, raw, fields (array<string>), names (the file's
     normalized header), field_count_ok, and ``values``: a map from column name
-    to field text (NULL for fields a short record lacks). ``replacement`` '?'
-    repairs invalid bytes as the loader does; None keeps U+FFFD as the
-    profiling reader does.
+    to field text (NULL for fields a short record lacks). ``repaired`` as in
+    :func:`parse_records`.
     """
-    parsed = parse_records(records)
-    data = parsed.where(F.col("line_no") > 1).select(
-        "file_id", "line_no", "raw", _replaced(F.col("fields"), replacement).alias("fields"), "width_ok")
-    joined = lookup_join(data, headers(parsed).select("file_id", "names"), ["file_id"], "inner",
+    data = parse_records(records.where(F.col("line_no") > 1), repaired).select("file_id", "line_no", "raw", "fields")
+    joined = lookup_join(data, headers(records).select("file_id", "names"), ["file_id"], "inner",
                          salt_cols=["line_no"])
     values = F.map_from_entries(F.transform("names", lambda n, i: F.struct(
         n.alias("key"), F.try_element_at(F.col("fields"), (i + 1).cast("int")).alias("value"))))
-    count_ok = F.coalesce(F.col("width_ok"), F.size("fields") == F.size("names"))
     return materialized(joined.select("file_id", "line_no", "raw", "fields", "names",
-                                      count_ok.alias("field_count_ok"), values.alias("values")))
+                                      (F.size("fields") == F.size("names")).alias("field_count_ok"), values.alias("values")))
 
 
 def field(name: str) -> Column:
@@ -120,7 +107,7 @@ def load_text(value: Column, data_type: str) -> Column:
 
 def scan_csv(records: DataFrame, columns: list[str] = SCAN_COLUMNS) -> DataFrame:
     """Every data record with its fields under their normalized header names, as text."""
-    b = bound_records(records, replacement=None)
+    b = bound_records(records, repaired=False)
     return b.select("file_id", "line_no", *[scan_text(field(c)).alias(c) for c in columns])
 
 
@@ -133,7 +120,7 @@ def typed_records(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC
     a projection over the previous step's columns, so no expression is
     repeated inside another.
     """
-    b = bound_records(records, replacement="?", files=files)
+    b = bound_records(records, files=files)
     keep = ["file_id", "line_no", "raw", "field_count_ok", "names"]
     fields = b.select(*keep, *[field(c).alias(f"__f_{c}") for c, _ in spec])
     texts = fields.select(*keep, *[load_text(F.col(f"__f_{c}"), t).alias(f"__t_{c}") for c, t in spec])
@@ -225,7 +212,7 @@ def loading_records(typed: DataFrame, verdicts: DataFrame, spec: list[tuple[str,
 
 def type_conformance_report(records: DataFrame, spec: list[tuple[str, str]] = PAYROLL_SPEC) -> DataFrame:
     """Per file and spec column the header has: non-NULL values and those that do not convert."""
-    b = bound_records(records, replacement="?")
+    b = bound_records(records)
     cells = []
     for c, t in spec:
         text = load_text(field(c), t)
@@ -264,7 +251,7 @@ def long_fields(records: DataFrame, mode: str = "load", files: int | None = None
     removed, empty NULL) and also nulls the missing-value tokens, as type
     inference wants; 'scan' reads as the profiling reader does.
     """
-    b = bound_records(records, replacement="?" if mode == "load" else None, files=files)
+    b = bound_records(records, repaired=mode == "load", files=files)
     def value(i):
         v = F.try_element_at(F.col("fields"), (i + 1).cast("int"))
         return null_missing_tokens(clean_text(v)) if mode == "load" else scan_text(v)
@@ -274,7 +261,7 @@ def long_fields(records: DataFrame, mode: str = "load", files: int | None = None
 
 def record_values(records: DataFrame, mode: str = "scan", files: int | None = None) -> DataFrame:
     """One row per data record: file_id, line_no and its field values (aligned to the header) as an array."""
-    b = bound_records(records, replacement="?" if mode == "load" else None, files=files)
+    b = bound_records(records, repaired=mode == "load", files=files)
     def value(i):
         v = F.try_element_at(F.col("fields"), (i + 1).cast("int"))
         return null_missing_tokens(clean_text(v)) if mode == "load" else scan_text(v)
