@@ -7,7 +7,8 @@ import os
 
 from comparing import spark_rows
 from tidemark.operators.integrity import history_integrity_check, overlap_pairs
-from tidemark.sources.files import read_cleaned, write_cleaned
+from tidemark.session import scratch_dir
+from tidemark.sources.files import current_cleaned, read_cleaned, replace_cleaned, write_cleaned
 
 T = dt.datetime
 
@@ -23,6 +24,17 @@ def test_cleaned_csv_round_trip(spark):
     assert spark_rows(back) == spark_rows(df)
 
 
+def test_a_new_cleaned_copy_replaces_the_last_one(spark):
+    zone = scratch_dir(spark, "cleaned")
+    assert current_cleaned(spark, zone) is None
+    for value in (1, 2):
+        folder = replace_cleaned(spark.createDataFrame([(value,)], "a bigint"), zone)
+        assert current_cleaned(spark, zone) == folder
+        assert [r.a for r in read_cleaned(spark, folder, "a bigint").collect()] == [value]
+    os.makedirs(f"{zone}/copy=000003")  # a copy whose writing was stopped
+    assert current_cleaned(spark, zone) == folder
+
+
 def test_overlap_sweep_counts_intersecting_pairs(spark):
     rows = [(1, T(2020, 1, 1), T(2021, 1, 1)), (1, T(2020, 6, 1), T(2022, 1, 1)), (1, T(2021, 1, 1), T(2023, 1, 1)),
             (1, T(2020, 6, 1), T(2020, 7, 1)), (2, T(2020, 1, 1), T(2021, 1, 1)), (2, T(2021, 1, 1), T(2022, 1, 1)),

@@ -199,15 +199,16 @@ def column_stats(df: DataFrame, columns: list[str] | None = None, group_cols: li
     """One row per (group, column): position, row_count, null_count, distinct_count, is_numeric and,
     when ``numeric``, the numeric summary (NULL for other columns)."""
     g = list(group_cols)
-    vc = value_counts(df, columns, g)
-    if numeric:
-        vc = materialize(vc)
-    counts = _column_counts(vc, g)
+    counts = _column_counts(value_counts(df, columns, g), g)
     if not g:
         counts = _every_column(df, columns, counts)
     if not numeric:
         return counts
-    stats = _numeric_stats(vc, g, moment_stats(unpivot_values(df, columns, g), g))
+    numbers = numeric_columns(df, columns or [c for c in df.columns if c not in g])
+    if numbers:  # only their values are stored, as only they are ranked
+        stats = _numeric_stats(materialize(value_counts(df, numbers, g)), g, moment_stats(unpivot_values(df, numbers, g), g))
+    else:
+        stats = _empty_summary(df, g)
     return counts.join(stats, [*g, "column_name"], "left")
 
 

@@ -212,15 +212,14 @@ FROM employee_rows"""
 def employee_write_cleaned(spark, data_dir):
     """The de-duplicated employee records written as CSV with a header, then read back with their schema.
 
-    Each run writes a new folder in the temporary zone (below the checkpoint
-    root); the newest folder is the current cleaned copy.
+    The copy in the temporary zone (below the checkpoint root) replaces that of any earlier run.
     """
-    from tidemark.session import scratch_dir
-    from tidemark.sources.files import read_cleaned, write_cleaned
+    from tidemark.session import checkpoint_root
+    from tidemark.sources.files import read_cleaned, replace_cleaned
 
     rows = read_table(spark, data_dir, "employee_rows")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    folder = write_cleaned(keys.drop_duplicate_rows(rows), scratch_dir(spark, "cleaned-employee_rows"))
+    folder = replace_cleaned(keys.drop_duplicate_rows(rows), f"{checkpoint_root(spark)}/cleaned/employee_rows")
     return read_cleaned(spark, folder, schema)
 
 _CSV_FIELD = "CASE WHEN {c} IS NULL THEN '' WHEN regexp_matches({c}, '[,\"\r\n]') THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"

@@ -26,6 +26,7 @@ from tidemark.operators import profile as PR
 from tidemark.operators import quality as Q
 from tidemark.operators.history import add_history_columns, latest_per_key, scd2_upsert
 from tidemark.plans.tables import Warehouse, move_file
+from tidemark.session import materialize
 from tidemark.settings import LoadSettings
 
 
@@ -180,12 +181,21 @@ def check_batch(batch: DataFrame, s: LoadSettings) -> None:
 
 
 def report_frames(s: LoadSettings, raw: DataFrame, manifest: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Quality report of the raw batch with its companion profile, de-duplication figures, keys and manifest."""
+    """Quality report of the raw batch with its companion profile, de-duplication figures, keys and manifest.
+
+    All of them follow from one set of column statistics and one count of distinct records.
+    """
+    stats = materialize(PR.column_stats(raw))
+    copies = materialize(Q.duplicate_record_count(raw))
+    records = copies.first()["distinct_rows"]
     parts = {
-        "quality_report": Q.quality_report(raw, s.not_null, s.unique, s.missing_threshold),
-        "profile": PR.profile(raw),
-        "dedup_stats": K.dedup_stats(raw),
-        "candidate_keys": K.candidate_keys(raw),
+        "quality_report": Q.quality_report_from(None, stats, copies, s.not_null, s.unique, s.missing_threshold),
+        "profile": PR.profile_from_stats(stats, column_count=F.lit(len(raw.columns))),
+        "dedup_stats": copies.select(F.col("distinct_rows").cast("bigint").alias("cleaned_rows"),
+                                     F.coalesce(F.col("row_count") - F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("duplicates_removed")),
+        # as K.candidate_keys: a copy of a record adds no value to any column
+        "candidate_keys": stats.where((F.col("distinct_count") == records) & (F.lit(records) > 0)).select(
+            "column_name", F.col("distinct_count").cast("bigint"), F.lit(records).cast("bigint").alias("row_count")),
     }
     if manifest is not None:
         parts["file_manifest"] = manifest

@@ -28,30 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.paths import literal_path
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
+from tidemark.sources.paths import hadoop_fs, literal_path, path_exists
 
 
 def move_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename one file (creating the target's folder); a taken name gets the suffix .copy2, .copy3, ..."""
-    fs, src = _hadoop_fs(spark, source)
+    fs, src = hadoop_fs(spark, source)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     dst, copy = path(target), 1
     while fs.exists(dst):  # a path may be delivered again
@@ -64,7 +46,7 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that appears whole or not at all; an existing one is an error."""
-    fs, target = _hadoop_fs(spark, path)
+    fs, target = hadoop_fs(spark, path)
     draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.getParent()}/.draft-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray(text.encode()))
@@ -75,7 +57,7 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     stream = fs.open(p)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -131,7 +113,7 @@ class Warehouse:
 
     def last_commit(self, db: str, table: str) -> Commit | None:
         """The published version, or None if the table doesn't exist."""
-        fs, folder = _hadoop_fs(self.spark, f"{self.table_root(db, table)}/_commits")
+        fs, folder = hadoop_fs(self.spark, f"{self.table_root(db, table)}/_commits")
         if not fs.exists(folder):
             return None
         names = [str(f.getPath().getName()) for f in fs.listStatus(folder)]

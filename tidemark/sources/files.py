@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import lookup_join
-from tidemark.sources.paths import literal_path
+from tidemark.sources.paths import list_dirs, literal_path, path_exists
 
 EMPLOYEE_SCHEMA = "employee_id bigint, name string, department string, salary bigint, eff_date date"
 EMPLOYEE_COLUMNS = ["employee_id", "name", "department", "salary", "eff_date"]
@@ -64,6 +64,22 @@ def write_cleaned(df: DataFrame, folder: str) -> str:
     return folder
 
 
+def replace_cleaned(df: DataFrame, zone: str) -> str:
+    """Write ``df`` as the current cleaned copy of ``zone``, which replaces any earlier one; returns its folder.
+
+    Copies are numbered folders. The one with the highest number that was written to its end is current.
+    """
+    spark = df.sparkSession
+    taken = [int(d[5:]) for d in list_dirs(spark, zone) if d.startswith("copy=")]
+    return write_cleaned(df, f"{zone.rstrip('/')}/copy={max(taken, default=0) + 1:06d}")
+
+
+def current_cleaned(spark: SparkSession, zone: str) -> str | None:
+    """The folder of the current cleaned copy, or None before the first one."""
+    whole = [d for d in list_dirs(spark, zone) if d.startswith("copy=") and path_exists(spark, f"{zone}/{d}/_SUCCESS")]
+    return f"{zone.rstrip('/')}/{max(whole)}" if whole else None
+
+
 def read_cleaned(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a cleaned CSV copy back with its schema."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
