@@ -42,6 +42,8 @@ class LoadResult:
     business_keys: list[str] = field(default_factory=list)
     tracked: list[str] = field(default_factory=list)
     side_outputs: dict[str, str] = field(default_factory=dict)
+    null_keys: int = 0
+    current_rows: int = 0
 
 
 def typed_spec(df: DataFrame) -> list[tuple[str, str]]:
@@ -225,6 +227,13 @@ def write_side_outputs(wh: Warehouse, s: LoadSettings, frames: dict[str, tuple[D
         return dict(pool.map(write, frames.items()))
 
 
+def _result(wh: Warehouse, s: LoadSettings, outcome: str, staged: int, closed: int, opened: int, keys: list[str], tracked: list[str],
+            side: dict[str, str]) -> LoadResult:
+    set_aside = wh.spark.read.parquet(side["quarantine"]).count()
+    return LoadResult(s.table_name, outcome, staged + set_aside, closed, opened, keys, tracked, side, set_aside,
+                      wh.last_commit(s.target_db, s.table_name).rows)
+
+
 def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
               spec: list[tuple[str, str]] | None = None, key_cols: list[str] | None = None,
               tie_break: list[str] | None = None, drop_after_ranking: list[str] | None = None,
@@ -244,9 +253,8 @@ def full_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
     key_cols = key_cols if key_cols is not None else s.business_keys
     provision(wh, s, spec, key_cols, with_target=False)
     closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking, key_properties(key_cols))
-    rows = staged + wh.spark.read.parquet(side["quarantine"]).count()
     archive_files(wh.spark, archive or [])
-    return LoadResult(s.table_name, "full_load", rows, closed, opened, bk, tracked, side)
+    return _result(wh, s, "full_load", staged, closed, opened, bk, tracked, side)
 
 
 def incremental_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts: str,
@@ -259,9 +267,8 @@ def incremental_load(wh: Warehouse, s: LoadSettings, batch: DataFrame, load_ts:
     cleaned = clean_batch(batch)
     side = {"quarantine": quarantine_null_keys(wh, s, cleaned)}
     closed, opened, bk, tracked, staged = _merge(wh, s, cleaned, load_ts, tie_break, drop_after_ranking)
-    rows = staged + wh.spark.read.parquet(side["quarantine"]).count()
     archive_files(wh.spark, archive or [])
-    return LoadResult(s.table_name, "incremental_load", rows, closed, opened, bk, tracked, side)
+    return _result(wh, s, "incremental_load", staged, closed, opened, bk, tracked, side)
 
 
 def archive_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
