@@ -7,6 +7,8 @@ aside, and each key's newest record is merged at one load time.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import history as H
@@ -16,6 +18,7 @@ from tidemark.plans.employee_reports import (FEED_COLUMNS, clean_feed_strings, r
 from tidemark.session import materialize
 from tidemark.settings import LoadSettings
 
+log = logging.getLogger(__name__)
 
 LOAD_TS = "2025-01-01 00:00:00"
 AS_OF = "2022-06-30 00:00:00"
@@ -86,12 +89,13 @@ def _upsert(spark, data_dir, null_safe: bool) -> DataFrame:
     s, tracked = _context(spark, data_dir)
     # The reduced batch feeds both sides of the merge: compute it once.
     latest = materialize(latest_batch(spark, data_dir, s))
-    merged, _ = H.scd2_upsert(opened_history(spark, data_dir, s), latest,
+    merged, report = H.scd2_upsert(opened_history(spark, data_dir, s), latest,
                               s.business_keys, s.order_by, LOAD_TS, tracked=tracked,
                               end_of_time=s.end_of_time, null_safe=null_safe,
                               valid_from=s.valid_from_col, valid_to=s.valid_to_col,
                               is_current=s.is_current_col, tie_break=tracked,
                               latest_ready=True)
+    log.info("employees merged on %s, comparing %s", ", ".join(report.business_keys), ", ".join(report.tracked))
     return merged
 
 

@@ -25,7 +25,6 @@ import zlib
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sources.paths import hadoop_fs, literal_path, path_exists
