@@ -1,14 +1,16 @@
 """Removes passages that repeat an earlier document: every string of 50 bytes that also starts in one with a smaller id.
 
-Documents are stored in blocks of whole texts. Each string of 50 bytes has a key, the smallest hash of the 24-byte grams
-in it, and neighbouring strings mostly share theirs, so a run of them travels as one piece of text. Only pieces whose key
-occurs again leave their block. Equal pieces are combined first; different pieces with one key are sorted by their suffixes
-(``suffix_array``), which brings equal strings together. Keys with very many pieces travel as single strings instead,
-which need no sorting, so no task depends on how often a line or passage occurs.
+Documents are stored in blocks of whole texts, dealt out once; later steps send only small tables to them. Each string of
+50 bytes has a key, the smallest hash of the 16-byte grams in it, and neighbouring strings mostly share theirs, so a run of
+them forms one piece. Blocks first tell the keys, digests and owners of their pieces. Where all pieces with a key are
+equal, that settles them. Different pieces with one key travel as text and are sorted by their suffixes (``suffix_array``),
+which brings equal strings together. Keys with very many different pieces travel as single strings instead, which need no
+sorting, so no task depends on how often a line or passage occurs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +23,11 @@ from tidemark.llm.text_arrays import BYTE_CODES, mix, powers, slices, utf8
 from tidemark.session import scratch_dir
 
 PASSAGE_BYTES = 50
-GRAM_BYTES = 24
+GRAM_BYTES = 16
 PIECE_STRINGS = 64
 CROWDED_PIECES = 20_000
 SORT_ROWS = 5_000
+PACKING = pa.Codec("zstd", compression_level=3)
 
 BLOCK_SCHEMA = "ids array<bigint>, sizes array<bigint>, data binary"
 NO_ID = np.iinfo(np.int64).min  # smaller than no other id, so nothing of such a document goes
@@ -36,7 +39,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = utf8(part.column("text"))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part.column("id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary())],
+                pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([PACKING.compress(data.tobytes(), asbytes=True)], pa.binary())],
                 ["ids", "sizes", "data"])
 
 
@@ -101,15 +104,19 @@ def _keys(width: int):
                 start, count = block.pieces(np.zeros(0, np.uint64))
                 if not len(start):
                     continue
-                key = block.key[start]
-                order, new = _ordered_runs(key, block.hashes(start, count + width - 1))
+                key, digest, owner = block.key[start], block.hashes(start, count + width - 1), block.owner[start]
+                order, new = _ordered_runs(key, digest)
                 different = np.zeros(len(order), np.int64)
                 different[new] = 1
-                owner, first = block.owner[start[order]], np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
-                several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(key[order][first].view(np.int64)), pa.array(np.full(len(first), batch.column("block")[row].as_py())),
-                    pa.array(np.add.reduceat(different, first) + several)], ["key", "block", "pieces"])
+                first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+                different = np.add.reduceat(different, first)
+                lowest, highest = np.minimum.reduceat(owner[order], first), np.maximum.reduceat(owner[order], first)
+                chosen = order[first]
+                as_read = np.argsort(chosen)  # neighbours have the same owner, which compresses well
+                yield pa.RecordBatch.from_arrays([pa.array(x[as_read], mask=hidden) for x, hidden in (
+                    (key[chosen].view(np.int64), None), ((digest[chosen] >> np.uint64(16)).view(np.int64), different[as_read] > 1),
+                    (np.full(len(first), batch.column("block")[row].as_py()), None), (lowest, None), (different + (lowest < highest), None))],
+                    ["key", "digest", "block", "owner", "pieces"])
     return keys
 
 
@@ -139,26 +146,79 @@ def _pieces(width: int):
     return pieces
 
 
+def _shared_parts(text: np.ndarray, piece: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and number of strings of the runs in ``text`` that may hold strings of another piece.
+
+    ``text`` has the pieces end to end, ``piece`` each byte's piece. A string can only be in another piece if all its grams
+    of nine tenths of ``width`` are.
+    """
+    gram = width - width // 10
+    up, down = powers(len(text) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[text] * up[:len(text)], dtype=np.uint64))
+    at = np.flatnonzero(piece[gram - 1:] == piece[:len(piece) - gram + 1])
+    value = (sums[at + gram] - sums[at]) * down[at]
+    order = np.argsort(value)
+    sorted_values, owner = value[order], piece[at[order]]
+    new = np.append(0, np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1)
+    several = np.minimum.reduceat(owner, new) < np.maximum.reduceat(owner, new)
+    lone = np.ones(len(text) + 1, np.int64)
+    lone[at[order]] = ~np.repeat(several, np.diff(np.append(new, len(owner))))
+    lone = np.append(0, np.cumsum(lone))
+    places = np.arange(len(text) - width + 1)
+    maybe = np.concatenate([[False], lone[places + width - gram + 1] == lone[places], [False]])
+    start = np.flatnonzero(maybe[1:] & ~maybe[:-1])
+    return start, np.flatnonzero(maybe[:-1] & ~maybe[1:]) - start
+
+
+def _lowest_by_string(parts: list[bytes], owners: np.ndarray, width: int) -> np.ndarray:
+    """For each string of each part, end to end, the smallest owner of a part with that string, through a suffix array."""
+    lengths = np.array([len(part) for part in parts])
+    counts = lengths - width + 1
+    text, part = np.frombuffer(b"".join(parts), np.uint8), np.repeat(np.arange(len(parts)), lengths)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ranked = suffix_array(text)
+    ranked = ranked[at[ranked] < counts[part[ranked]]]
+    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, width)[ranked]).view(f"V{width}").ravel()
+    new = np.append(0, np.flatnonzero(strings[1:] != strings[:-1]) + 1)
+    result = np.zeros(counts.sum(), np.int64)
+    result[(np.cumsum(counts) - counts)[part[ranked]] + at[ranked]] = np.repeat(
+        np.minimum.reduceat(owners[part[ranked]], new), np.diff(np.append(new, len(ranked))))
+    return result
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``start`` and have ``count`` numbers."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def first_owners(pieces: list[bytes], keys: np.ndarray, owners: np.ndarray, width: int) -> list[np.ndarray]:
     """For each string of ``width`` bytes in each distinct piece, the smallest owner of a piece with that string.
 
-    Only pieces with the same key can share strings; those alone with their key need no sorting.
+    Only pieces with the same key can share strings. Of those, the parts that may be in other pieces are cut out, equal
+    parts are combined, and parts that still differ within their key are sorted.
     """
     lengths = np.array([len(piece) for piece in pieces])
     counts = lengths - width + 1
+    begins = np.cumsum(counts) - counts
     result = np.repeat(owners, counts)
     _, inverse, shares = np.unique(keys, return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(shares[inverse] > 1)
     if len(mixed):
-        text = np.frombuffer(b"".join(pieces[i] for i in mixed), np.uint8)
-        piece = np.repeat(mixed, lengths[mixed])
-        at = np.arange(len(text)) - np.repeat(np.cumsum(lengths[mixed]) - lengths[mixed], lengths[mixed])
-        ranked = suffix_array(text)
-        ranked = ranked[at[ranked] < counts[piece[ranked]]]
-        strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, width)[ranked]).view(f"V{width}").ravel()
-        new = np.append(0, np.flatnonzero(strings[1:] != strings[:-1]) + 1)
-        lowest = np.minimum.reduceat(owners[piece[ranked]], new)
-        result[(np.cumsum(counts) - counts)[piece[ranked]] + at[ranked]] = np.repeat(lowest, np.diff(np.append(new, len(ranked))))
+        data, piece = b"".join(pieces[i] for i in mixed), np.repeat(mixed, lengths[mixed])
+        at = np.arange(len(data)) - np.repeat(np.cumsum(lengths[mixed]) - lengths[mixed], lengths[mixed])
+        start, count = _shared_parts(np.frombuffer(data, np.uint8), piece, width)
+        parts = pa.array([data[a:b] for a, b in zip(start.tolist(), (start + count + width - 1).tolist())], pa.binary()).dictionary_encode()
+        code, parts = parts.indices.to_numpy(), parts.dictionary.to_pylist()
+        if parts:
+            order, new = _ordered_runs(code)
+            lowest, key = np.minimum.reduceat(owners[piece[start[order]]], new), inverse[piece[start[order[new]]]]
+            sizes = count[order[new]]
+            known = np.repeat(lowest, sizes)
+            first = np.cumsum(sizes) - sizes
+            unsettled = np.flatnonzero(np.bincount(key)[key] > 1)
+            if len(unsettled):
+                known[_ranges(first[unsettled], sizes[unsettled])] = _lowest_by_string([parts[i] for i in unsettled], lowest[unsettled], width)
+            result[_ranges(begins[piece[start]] + at[start], count)] = known[_ranges(first[code], count)]
     return np.split(result, np.cumsum(counts)[:-1])
 
 
@@ -200,8 +260,16 @@ def _remove(width: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 block = Block(batch, row, width)
-                found = batch.column("found")[row].values
+                found, equal = (batch.column(name)[row].values for name in ("found", "equal"))
                 edges = np.zeros(len(block.data) + 1, np.int64)
+                if equal is not None and len(equal):
+                    key, lowest = equal.field("key").to_numpy().view(np.uint64), equal.field("lowest").to_numpy()
+                    order = np.argsort(key)
+                    start, count = block.pieces(np.zeros(0, np.uint64))
+                    match = order[np.searchsorted(key[order], block.key[start]).clip(max=len(order) - 1)]
+                    hit = (key[match] == block.key[start]) & (lowest[match] < block.owner[start])
+                    np.add.at(edges, start[hit], 1)
+                    np.add.at(edges, start[hit] + count[hit] + width - 1, -1)
                 if found is not None and len(found):
                     at, single = found.field("start").to_numpy(), found.field("single").to_numpy(zero_copy_only=False)
                     start, count = block.pieces(np.unique(block.key[at[single]]))
@@ -237,6 +305,33 @@ def _remove(width: int):
     return remove
 
 
+def _by_block(table: DataFrame, parts: int) -> DataFrame:
+    """``table`` written in buckets by block and read back; joins on the block leave its rows where they are.
+
+    The catalog knows the table only until it is read; the files stay in the shared folder.
+    """
+    spark, name = table.sparkSession, f"by_block_{uuid.uuid4().hex}"
+    table.write.bucketBy(parts, "block").option("path", scratch_dir(spark, "text-blocks")).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"drop table {name}")
+    return found
+
+
+def _asked(keys: DataFrame, crowded: int, parts: int) -> DataFrame:
+    """What each block learns about its keys: (block, equal, shared, crowded).
+
+    ``equal`` has the keys whose pieces are all equal, with the smallest owner, where the block has a later one. The pieces
+    of keys in ``shared`` are wanted as text, those of ``crowded`` ones as single strings.
+    """
+    told = keys.selectExpr(
+        "key", "block", "owner", "pieces", "sum(pieces) over (partition by key) as total", "min(owner) over (partition by key) as lowest",
+        "count(digest) over (partition by key) = count(*) over (partition by key) and min(digest) over (partition by key) = max(digest) over (partition by key) as equal")
+    return told.where("total > 1 and (not equal or lowest < owner or pieces > 1)").repartition(parts, "block").groupBy("block").agg(
+        F.expr("collect_list(struct(key, lowest)) filter (where equal)").alias("equal"),
+        F.expr(f"collect_list(key) filter (where not equal and total <= {crowded})").alias("shared"),
+        F.expr(f"collect_list(key) filter (where not equal and total > {crowded})").alias("crowded"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = PASSAGE_BYTES,
                              crowded: int = CROWDED_PIECES) -> DataFrame:
     """What is left of each document: (id, n_bytes, spans, kept), one row per row of ``docs``.
@@ -246,23 +341,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Rows with the same id count as one document, rows without an id stay whole and remove nothing, null texts are empty.
     Keys with more than ``crowded`` pieces are compared string by string; results don't depend on it.
     """
-    spark = docs.sparkSession
-    folder = scratch_dir(spark, "text-blocks")
-    docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_blocks, BLOCK_SCHEMA).select(
-        F.monotonically_increasing_id().alias("block"), "*").write.option("compression", "zstd").parquet(folder)
-    blocks = spark.read.schema(f"block bigint, {BLOCK_SCHEMA}").parquet(folder)
-
-    total = F.expr("sum(pieces) over (partition by key)")
-    again = blocks.mapInArrow(_keys(width), "key bigint, block bigint, pieces bigint").withColumn("total", total).where("total > 1")
-    wanted = again.groupBy("block").agg(
-        F.expr(f"collect_list(key) filter (where total <= {crowded})").alias("shared"),
-        F.expr(f"collect_list(key) filter (where total > {crowded})").alias("crowded"))
-    pieces = blocks.join(wanted, "block").mapInArrow(
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_blocks, BLOCK_SCHEMA)
+    blocks = _by_block(texts.select(F.monotonically_increasing_id().alias("block"), "*").repartition(parts, "block"), parts)
+    asked = _by_block(_asked(blocks.mapInArrow(
+        _keys(width), "key bigint, digest bigint, block bigint, owner bigint, pieces bigint"), crowded, parts), parts)
+
+    pieces = blocks.join(asked.select("block", "shared", "crowded").where("size(shared) + size(crowded) > 0"), "block").mapInArrow(
         _pieces(width), "key bigint, block bigint, start bigint, single boolean, owner bigint, piece binary")
     owners = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(
         _first_owners(width), "block bigint, start bigint, single boolean, owners binary")
     found = owners.groupBy("block").agg(F.collect_list(F.struct("start", "single", "owners")).alias("found"))
-    return blocks.join(found, "block", "left").mapInArrow(
+    return blocks.join(asked.select("block", "equal"), "block", "left").join(found, "block", "left").mapInArrow(
         _remove(width), "id bigint, n_bytes bigint, spans array<struct<begin:bigint,stop:bigint>>, kept binary").withColumnRenamed("id", id_col)
 
 
