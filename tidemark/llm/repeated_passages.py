@@ -27,6 +27,7 @@ GRAM_BYTES = 16
 PIECE_STRINGS = 64
 CROWDED_PIECES = 20_000
 SORT_ROWS = 5_000
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKING = pa.Codec("zstd", compression_level=3)
 
 BLOCK_SCHEMA = "ids array<bigint>, sizes array<bigint>, data binary"
@@ -311,7 +312,12 @@ def _by_block(table: DataFrame, parts: int) -> DataFrame:
     The catalog knows the table only until it is read; the files stay in the shared folder.
     """
     spark, name = table.sparkSession, f"by_block_{uuid.uuid4().hex}"
-    table.write.bucketBy(parts, "block").option("path", scratch_dir(spark, "text-blocks")).saveAsTable(name)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")  # once the table is written, nothing reads the shuffles behind it
+    try:
+        table.write.bucketBy(parts, "block").option("path", scratch_dir(spark, "text-blocks")).saveAsTable(name)
+    finally:
+        spark.conf.unset(CLEAN_SHUFFLES) if before is None else spark.conf.set(CLEAN_SHUFFLES, before)
     found = spark.table(name)
     spark.sql(f"drop table {name}")
     return found
