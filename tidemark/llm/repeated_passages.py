@@ -25,6 +25,7 @@ from tidemark.session import scratch_dir
 PASSAGE_BYTES = 50
 GRAM_BYTES = 16
 PIECE_STRINGS = 64
+BLOCK_BYTES = 1_000_000
 CROWDED_PIECES = 20_000
 SORT_ROWS = 5_000
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,7 +37,7 @@ NO_ID = np.iinfo(np.int64).min  # smaller than no other id, so nothing of such a
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", BLOCK_BYTES):
             data, offsets = utf8(part.column("text"))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part.column("id").to_pylist()], pa.list_(pa.int64())),
@@ -135,15 +136,16 @@ def _pieces(width: int):
                     continue
                 digest = block.hashes(start, count + width - 1)
                 order, new = _ordered_runs(digest)
-                lowest = np.minimum.reduceat(block.owner[start[order]], new)
+                owner = block.owner[start[order]]
+                lowest, highest = np.minimum.reduceat(owner, new), np.maximum.reduceat(owner, new)
                 chosen = order[new]
                 start, count, single = start[chosen], count[chosen], single[chosen]
                 text = block.data.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(single, digest[chosen], block.key[start]).view(np.int64)),
-                    pa.array(np.full(len(start), batch.column("block")[row].as_py())), pa.array(start), pa.array(single), pa.array(lowest),
+                    pa.array(np.full(len(start), batch.column("block")[row].as_py())), pa.array(start), pa.array(single), pa.array(lowest), pa.array(lowest < highest),
                     pa.array([text[a:b] for a, b in zip(start.tolist(), (start + count + width - 1).tolist())], pa.binary())],
-                    ["key", "block", "start", "single", "owner", "piece"])
+                    ["key", "block", "start", "single", "owner", "several", "piece"])
     return pieces
 
 
@@ -250,9 +252,11 @@ def _first_owners(width: int):
             order, new = _ordered_runs(code)
             owners = np.minimum.reduceat(table.column("owner").to_numpy()[order], new)
             found = first_owners(coded.dictionary.to_pylist(), table.column("key").to_numpy()[order[new]], owners, width)
-            found = pa.array([x.tobytes() for x in found], pa.binary()).take(pa.array(code))
-            for batch in table.select(["block", "start", "single"]).append_column("owners", found).combine_chunks().to_batches():
-                yield batch
+            # A block only hears of pieces with strings that an earlier document has.
+            earlier = np.array([x.min() for x in found])[code] < table.column("owner").to_numpy()
+            told = pa.array(earlier | table.column("several").to_numpy())
+            found = pa.array([x.tobytes() for x in found], pa.binary()).take(pa.array(code).filter(told))
+            yield from table.select(["block", "start", "single"]).filter(told).append_column("owners", found).combine_chunks().to_batches()
     return find
 
 
@@ -354,7 +358,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         _keys(width), "key bigint, digest bigint, block bigint, owner bigint, pieces bigint"), crowded, parts), parts)
 
     pieces = blocks.join(asked.select("block", "shared", "crowded").where("size(shared) + size(crowded) > 0"), "block").mapInArrow(
-        _pieces(width), "key bigint, block bigint, start bigint, single boolean, owner bigint, piece binary")
+        _pieces(width), "key bigint, block bigint, start bigint, single boolean, owner bigint, several boolean, piece binary")
     owners = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(
         _first_owners(width), "block bigint, start bigint, single boolean, owners binary")
     found = owners.groupBy("block").agg(F.collect_list(F.struct("start", "single", "owners")).alias("found"))
