@@ -180,9 +180,9 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         classes = classes.join(components, F.col("first") == components["id"], "left").drop("id")
         found = keyed.select("id", "label", "length", "h1", "h2").join(classes, ["label", "length", "h1", "h2"]).select(
             "id", F.coalesce("component", "first").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    own_rows = vectors.select(F.col(id_col), F.col(id_col).cast("bigint").alias("id"))
+    own_rows = vectors.select(F.col(id_col).alias("given"), F.col(id_col).cast("bigint").alias("id"))
     return own_rows.join(found, "id", "left").select(
-        id_col, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"),
+        F.col("given").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"),
         (F.coalesce("component", "id") == F.col("id")).alias("kept"))
 
 

@@ -185,9 +185,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "sum", "xor", "text_class", F.coalesce("component", "text_class").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     found = sketches.select("id", "sum", "xor").join(found, ["sum", "xor"]).select("id", "component", "n_links", "text_class")
-    own = docs.select(F.col(id_col), F.col(id_col).cast("bigint").alias("id"))
+    own = docs.select(F.col(id_col).alias("given"), F.col(id_col).cast("bigint").alias("id"))
     return own.join(found, "id", "left").select(
-        id_col, F.coalesce("component", "id").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.col("given").alias(id_col), F.coalesce("component", "id").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("text_class", "id").alias("text_class"))
 
 
