@@ -95,3 +95,18 @@ def test_two_writers_cannot_publish_the_same_version(spark):
     with pytest.raises(FileExistsError):
         tables.write_text_once(spark, f"{wh.root}/x/1.json", "b")
     assert tables.read_text(spark, f"{wh.root}/x/1.json") == "a"
+
+
+def test_many_loads_replace_views_once_and_see_other_writers(spark, monkeypatch):
+    wh, shown = new_warehouse(spark), []
+    show = Warehouse._show
+    monkeypatch.setattr(Warehouse, "_show", lambda self, db, table, commit: (shown.append((table, commit.version)), show(self, db, table, commit)))
+    with wh.views_at_end():
+        for n in range(3):
+            assert wh.publish("many_made_up", "t", spark.range(n)) == (n, 0)
+        Warehouse(spark, wh.root).publish("many_made_up", "t", spark.range(9))
+        assert wh.last_commit("many_made_up", "t").rows == 9
+        assert shown == [("t", 4)]
+        wh.publish("many_made_up", "t", spark.range(5))
+    assert shown == [("t", 4), ("t", 5)]
+    assert spark.table(wh.qualified("many_made_up", "t")).count() == 5
