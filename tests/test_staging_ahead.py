@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from comparing import spark_rows
 from tidemark.plans.employee_loads import new_warehouse
+from tidemark.plans.ingest import written_csv_records
 from tidemark.plans.loads import begin_incremental_load, full_load, incremental_load
+from tidemark.plans.tables import write_text_once
+from tidemark.session import scratch_dir
 from tidemark.settings import LoadSettings
 
 STAFF = LoadSettings(table_name="staff", business_keys=["id"], order_by=[])
@@ -24,3 +27,10 @@ def test_staged_batches_merge_as_loads_one_by_one(spark):
     assert counts == [(r.rows_read, r.null_keys, r.versions_closed, r.versions_opened, r.current_rows) for r in expected] == [(2, 1, 1, 1, 2), (2, 0, 1, 2, 3)]
     for db in (STAFF.staging_db, STAFF.target_db):
         assert spark_rows(ahead.read(db, "staff")) == spark_rows(one_by_one.read(db, "staff"))
+
+
+def test_records_of_a_csv_file_carry_the_id_of_their_folder(spark):
+    wh, path = new_warehouse(spark), f"{scratch_dir(spark, 'files')}/pay.csv"
+    write_text_once(spark, path, 'id,note\n1,"a\nb"\n')
+    records = written_csv_records(wh, path, -7, "checked/pay")
+    assert {(r.file_id, r.line_no, bytes(r.raw)) for r in records.collect()} == {(-7, 1, b"id,note"), (-7, 2, b'1,"a\nb"')}
