@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 from comparing import spark_rows
 from tidemark.plans.employee_loads import new_warehouse
-from tidemark.plans.ingest import written_csv_records
+from tidemark.plans.ingest import Lanes, written_csv_records
 from tidemark.plans.loads import begin_incremental_load, full_load, incremental_load
 from tidemark.plans.tables import write_text_once
 from tidemark.session import scratch_dir
@@ -34,3 +36,17 @@ def test_records_of_a_csv_file_carry_the_id_of_their_folder(spark):
     write_text_once(spark, path, 'id,note\n1,"a\nb"\n')
     records = written_csv_records(wh, path, -7, "checked/pay")
     assert {(r.file_id, r.line_no, bytes(r.raw)) for r in records.collect()} == {(-7, 1, b"id,note"), (-7, 2, b'1,"a\nb"')}
+
+
+def test_a_file_is_begun_while_an_earlier_one_of_its_lane_finishes():
+    second, done = Event(), []
+
+    def begin(n):
+        if n == 2:
+            second.set()
+        return lambda: done.append((n, second.wait(30)))
+
+    with Lanes() as lanes:
+        for n in (1, 2):
+            lanes.submit_begun("staff", begin, n)
+    assert done == [(1, True), (2, True)]
