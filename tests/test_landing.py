@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tidemark.plans import employee_history as eh
+from tidemark.plans.landing_reports import read_landed_employees
+from tidemark.session import scratch_dir
 from tidemark.sources.landing import file_manifest, route_by_path
 
 
@@ -27,6 +30,23 @@ def test_extension_format_and_table(spark):
     assert routes["raw/audit log 1.TXT"] == "audit log 1"
 
 
+def test_rows_find_their_file_without_decoding_its_path_again(spark):
+    # made-up files, one with a name that is encoded in paths
+    zone, landed = scratch_dir(spark, "zone"), []
+    folder = zone.removeprefix("file:").replace("//", "/")
+    os.makedirs(f"{folder}/raw")
+    for i, name in enumerate(["employees.1.json", "employees.a+b [c] %20.json"]):
+        with open(f"{folder}/raw/{name}", "w") as f:
+            f.write(f'{{"employee_id":{i}}}\n{{"employee_id":{i}}}\n')
+        landed.append((i + 10, "b", f"raw/{name}", 1, None, dt.datetime(2024, 1, 1)))
+    manifest = spark.createDataFrame(landed, "file_id bigint, bucket string, path string, size_bytes bigint, content_type string, modified_at timestamp_ntz")
+    rows = read_landed_employees(spark, zone, manifest, "json")
+    assert sorted((r.file_id, r.employee_id) for r in rows.collect()) == [(10, 0), (10, 0), (11, 1), (11, 1)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    scan = next(i for i, line in enumerate(plan) if line.endswith(" json"))
+    assert "decode" not in plan[scan - 1] and "decode" not in plan[scan - 2]
+
+
 def test_merge_plan_has_no_python_or_cartesian_nodes(spark, sf_dir):
     plan = eh.employee_scd2_upsert(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
