@@ -6,8 +6,11 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from comparing import spark_rows
 from tidemark.operators.history import (add_history_columns, latest_per_key, row_fingerprint, scd2_upsert)
+from tidemark.session import scratch_dir
 
 SCHEMA = "employee_id bigint, name string, department string, salary bigint, eff_date date"
 KEYS, ORDER, TRACKED = ["employee_id"], ["eff_date"], ["name", "department", "salary"]
@@ -129,3 +132,27 @@ def test_fingerprint_law(spark):
     fp = [r.fingerprint for r in row_fingerprint(df, TRACKED).collect()]
     assert fp[0] == fp[2] and len({fp[0], fp[1], fp[3]}) == 3
     assert all(len(f) == 32 for f in fp)
+
+
+def test_a_large_merge_moves_history_and_batch_once(spark):
+    history = spark.range(20).selectExpr("id AS k", "id % 3 AS v", "timestamp_ntz'2024-01-01' AS valid_from", "timestamp_ntz'9999-12-31 23:59:59' AS valid_to",
+                                         "true AS is_current")
+    batch = spark.range(10, 30).selectExpr("id AS k", "id % 2 AS v", "cast(id * 0 + 2025 AS string) || '-01-01 00:00:00' AS __load_ts")
+    files = [scratch_dir(spark, name) for name in ("history", "batch")]
+    for df, folder in zip((history, batch), files, strict=True):
+        df.write.parquet(folder)
+    history, batch = (spark.read.parquet(folder) for folder in files)
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        merged, _ = scd2_upsert(history, batch, ["k"], [], F.col("__load_ts"), latest_ready=True)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        # history, batch, and the keys that stay as they are
+        assert sum("- Exchange hashpartitioning" in line for line in plan.split("\n")) == 3, plan
+        equal = sum(i % 3 == i % 2 for i in range(10, 20))
+        assert merged.where("is_current").count() == 30 and merged.where("not is_current").count() == 10 - equal
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
