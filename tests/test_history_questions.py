@@ -57,6 +57,17 @@ def test_costs_count_under_the_department_of_the_time(spark):
     assert found == {("2024-02-01", "A"): (2, 1, 3.5), ("2024-02-01", "b "): (1, 1, None), ("2024-02-01", None): (3, 2, 44), ("None", None): (1, 1, 16)}
 
 
+def test_many_payments_of_an_employee_with_many_versions(spark):
+    hours = "TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(0, CAST({} AS int))"
+    employees = spark.range(500).selectExpr("1L AS employee_id", "IF(id % 2 = 0, 'A', 'B') AS department",
+                                            f"{hours.format('id')} AS valid_from", f"{hours.format('id + 1')} AS valid_to")
+    payments = spark.range(3000).selectExpr("1L AS employee_id", "DATE'2024-01-01' AS pay_date", f"{hours.format('id % 600')} AS processed_at", "1 AS amount")
+    costs = cost_by_department(payments, employees)
+    assert {r.department: r.payments for r in costs.collect()} == {"A": 1250, "B": 1250, None: 500}
+    # payments don't carry all versions of their employee
+    assert "collect_list" not in costs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_payroll_at_a_time_is_unmoved_by_later_files(spark, sf_dir):
     at = payroll_history_as_of(spark, sf_dir)
     loaded = payroll_history_load(spark, sf_dir).where("valid_from <= TIMESTAMP_NTZ'2024-06-30' AND valid_to > TIMESTAMP_NTZ'2024-06-30'")
